@@ -12,7 +12,7 @@ step, and no step emits pairs of rows within a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.emails import is_subscriber_email
@@ -55,6 +55,15 @@ def _filter_kinds(spark: SparkSession, filters: FilterSet) -> DataFrame:
     )
 
 
+def _excluders_per_list(filters: FilterSet) -> DataFrame:
+    """``(list_id, excluded_by)``: the filters excluding each list, at most one entry per filter."""
+    return (
+        filters.exclusions.where(F.col("list_id").isNotNull())
+        .groupBy("list_id")
+        .agg(F.collect_set("filter").alias("excluded_by"))
+    )
+
+
 def filtered_member_counts(
     spark: SparkSession, membership: DataFrame, address: DataFrame, filters: FilterSet
 ) -> DataFrame:
@@ -64,46 +73,73 @@ def filtered_member_counts(
     exclusion set a NULL list_id is kept; otherwise it is dropped. Each filter
     gives one row, 0 included.
 
-    Plan: an e-mail with ``n`` distinct non-NULL lists of which ``h`` are
-    excluded by filter ``f`` counts for ``f`` exactly when ``n > h``. So
-
-        value(f) = emails with a non-NULL list - emails with h(f) = n.
-
-    ``n`` is one aggregation by e-mail; ``h`` comes from an equi-join of the
-    pairs with the exclusions on list_id (broadcast when the exclusions are
-    small, otherwise shuffled with skew splitting) and one aggregation. The
-    work is linear in the pairs plus their excluded matches, for any number of
-    filters and any size of exclusion set.
+    Plan, one scan of each table for any number of filters: an e-mail whose
+    qualifying memberships carry ``n`` non-NULL list ids (repeats included), of
+    which ``h`` are excluded by filter ``f``, counts for ``f`` exactly when
+    ``n > h``. Each membership is tagged with a base tag and with every filter
+    excluding its list (a left join to the per-list exclusion sets, broadcast
+    when small); one aggregation counts non-NULL list ids per (e-mail, tag),
+    with a map-side partial step; a window over each e-mail's at most 1 + F
+    tag rows brings ``n`` beside every ``h``; a last aggregation per tag gives
+
+        value(f) = emails with n > 0 - emails with h(f) = n   (f excludes lists)
+        value(f) = emails                                     (f excludes nothing)
+
+    No step sees more than one e-mail's tag rows at once, so an e-mail or a
+    list holding a third of all memberships is split across tasks up to the
+    final tiny aggregate.
     """
-    pairs = subscriber_lists(membership, address)
-    per_email = pairs.groupBy("email").agg(F.count("list_id").alias("n_lists"))
-    bases = per_email.agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(F.col("n_lists") > 0).alias("listed")
-    ).select(F.explode(F.map_from_arrays(F.array(F.lit("all"), F.lit("listed")), F.array("all", "listed"))).alias("kind", "base"))
-    exclusions = filters.exclusions.where(F.col("list_id").isNotNull()).distinct()
-    hits = (
-        pairs.where(F.col("list_id").isNotNull())
-        .join(exclusions, "list_id")
-        .groupBy("email", "filter")
-        .agg(F.count(F.lit(1)).alias("n_hit"))
+    tagged = (
+        qualifying_memberships(membership, address)
+        .join(_excluders_per_list(filters), "list_id", "left")
+        .select(
+            "email",
+            "list_id",
+            F.explode(
+                F.concat(F.array(F.lit(None).cast("string")), F.coalesce("excluded_by", F.array().cast("array<string>")))
+            ).alias("tag"),
+        )
     )
-    dropped = (
-        hits.join(per_email, "email")
-        .where(F.col("n_hit") == F.col("n_lists"))
-        .groupBy("filter")
-        .agg(F.count(F.lit(1)).alias("n_dropped"))
+    # The base tag is NULL, so it never collides with a filter name.
+    per_tag = tagged.groupBy("email", "tag").agg(F.count("list_id").alias("n"))
+    by_email = Window.partitionBy("email")
+    with_lists = per_tag.select(
+        "tag", "n", F.max(F.when(F.col("tag").isNull(), F.col("n"))).over(by_email).alias("n_lists")
     )
-    return (
-        _filter_kinds(spark, filters)
-        .join(F.broadcast(bases), "kind")
-        .join(dropped, "filter", "left")
-        .select(
-            "filter",
-            (F.col("base") - F.when(F.col("kind") == "listed", F.coalesce("n_dropped", F.lit(0))).otherwise(F.lit(0)))
-            .cast("bigint")
-            .alias("value"),
+    totals = with_lists.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_emails"),
+        F.count_if(F.col("n") > 0).alias("n_listed"),
+        F.count_if(F.col("n") == F.col("n_lists")).alias("n_dropped"),
+    )
+    # One row per tag and one per configured filter: at most 1 + 2F rows, so a
+    # single window spreads the base counts over them.
+    kinds = _filter_kinds(spark, filters)
+    rows = totals.select("tag", "n_emails", "n_listed", "n_dropped", F.lit(None).cast("string").alias("kind")).unionByName(
+        kinds.select(
+            F.col("filter").alias("tag"),
+            *[F.lit(None).cast("bigint").alias(c) for c in ("n_emails", "n_listed", "n_dropped")],
+            "kind",
         )
     )
+    everything = Window.partitionBy()
+    spread = rows.select(
+        "tag", "kind", "n_dropped",
+        F.max(F.when(F.col("tag").isNull(), F.col("n_emails"))).over(everything).alias("base_emails"),
+        F.max(F.when(F.col("tag").isNull(), F.col("n_listed"))).over(everything).alias("base_listed"),
+    )
+    per_filter = spread.where(F.col("tag").isNotNull()).groupBy("tag").agg(
+        F.max("kind").alias("kind"),
+        F.max("n_dropped").alias("n_dropped"),
+        F.max("base_emails").alias("base_emails"),
+        F.max("base_listed").alias("base_listed"),
+    )
+    return per_filter.where(F.col("kind").isNotNull()).select(
+        F.col("tag").alias("filter"),
+        F.when(F.col("kind") == "all", F.coalesce("base_emails", F.lit(0)))
+        .otherwise(F.coalesce("base_listed", F.lit(0)) - F.coalesce("n_dropped", F.lit(0)))
+        .cast("bigint")
+        .alias("value"),
+    )
 
 
 def approx_filtered_member_counts(
@@ -111,24 +147,25 @@ def approx_filtered_member_counts(
 ) -> DataFrame:
     """Per filter, an estimate of ``filtered_member_counts``; exactly 0 when nothing is kept.
 
-    Each qualifying membership row is tagged with the configured filters
-    (their number is bounded by the configuration) and rows on an excluded
-    list are removed by an anti join. A HyperLogLog++ sketch per filter then
-    absorbs repeated e-mails map-side, so the only shuffle after the join is
-    one small sketch per filter and task. Sketches merge deterministically.
+    Each qualifying membership row is tagged with the configured filters that
+    keep it (their number is bounded by the configuration), using the per-list
+    exclusion sets joined once. A HyperLogLog++ sketch per filter absorbs
+    repeated e-mails map-side, so after the join the only shuffle is one small
+    sketch per filter and task. Sketches merge deterministically.
     """
     names = list(filters.names)
     if not names:
         return spark.createDataFrame([], "filter string, value double")
     kinds = _filter_kinds(spark, filters)
-    tagged = qualifying_memberships(membership, address).select(
-        "email", "list_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("filter")
-    )
-    exclusions = filters.exclusions.where(F.col("list_id").isNotNull()).distinct()
-    kept = (
-        tagged.join(F.broadcast(kinds), "filter")
-        .where((F.col("kind") == "all") | F.col("list_id").isNotNull())
-        .join(exclusions, ["filter", "list_id"], "left_anti")
+    tagged = (
+        qualifying_memberships(membership, address)
+        .join(_excluders_per_list(filters), "list_id", "left")
+        .select("email", "list_id", "excluded_by", F.explode(F.array(*[F.lit(n) for n in names])).alias("filter"))
+        .join(F.broadcast(kinds), "filter")
+    )
+    kept = tagged.where(
+        (F.col("kind") == "all")
+        | (F.col("list_id").isNotNull() & ~F.coalesce(F.array_contains("excluded_by", F.col("filter")), F.lit(False)))
     )
     estimates = kept.groupBy("filter").agg(F.approx_count_distinct("email", rsd).alias("estimate"))
     return kinds.join(estimates, "filter", "left").select(
