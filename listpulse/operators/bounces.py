@@ -37,6 +37,25 @@ def _regex_full_match_ignoring_case(pattern: F.Column) -> F.Column:
     return F.concat(F.lit("(?i)\\A(?:"), pattern, F.lit(")\\z"))
 
 
+# Regular-expression bans are rules, few next to the addresses they test. Up to
+# this many distinct patterns are combined into literal alternations, each
+# compiled once per task; beyond it every pattern is tested by a theta join.
+MAX_COMBINED_PATTERNS = 50_000
+PATTERNS_PER_ALTERNATION = 500
+
+
+def _combined_patterns(regex_bans: DataFrame) -> list[str] | None:
+    """Alternations of all ban patterns (whole match, any case), or None above the bound."""
+    patterns = regex_bans.select("email").distinct().limit(MAX_COMBINED_PATTERNS + 1).collect()
+    if len(patterns) > MAX_COMBINED_PATTERNS:
+        return None
+    texts = sorted(r["email"] for r in patterns)
+    return [
+        "(?i)\\A(?:" + "|".join(f"(?:{p})" for p in texts[i:i + PATTERNS_PER_ALTERNATION]) + ")\\z"
+        for i in range(0, len(texts), PATTERNS_PER_ALTERNATION)
+    ]
+
+
 def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataFrame) -> DataFrame:
     """``(membership_id, ban_id, list_id, email)`` for each ban that applies and matches.
 
@@ -46,8 +65,10 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
 
     Literal bans are equi-joins on the lower-cased e-mail (and the list for
     list bans), so every joined row is a result row. Regular expressions
-    cannot be indexed: each is tested once per distinct address, not once per
-    membership, and the rule table is broadcast when its measured size allows.
+    cannot be indexed. Every address is first tested once against the
+    patterns combined into a few alternations; only addresses that match some
+    pattern meet the rule table in a theta join, which names the bans they
+    match. Patterns are tested per address, not per membership.
     """
     members = membership.where(F.col("address_id").isNotNull()).select(
         F.col("id").alias("membership_id"), "list_id", "address_id"
@@ -70,7 +91,17 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
         literal.where(F.col("ban_list").isNotNull()).withColumnRenamed("ban_list", "list_id"),
         ["folded", "list_id"],
     )
-    regex_hits = addresses.join(regex, F.expr("email RLIKE pattern")).select("address_id", "ban_id", "ban_list")
+    candidates = addresses
+    combined = _combined_patterns(ban.where(is_regex))
+    if combined is not None:
+        if not combined:
+            candidates = addresses.where(F.lit(False))
+        else:
+            hit_any = F.lit(False)
+            for chunk in combined:
+                hit_any = hit_any | F.col("email").rlike(chunk)
+            candidates = addresses.where(hit_any)
+    regex_hits = candidates.join(regex, F.expr("email RLIKE pattern")).select("address_id", "ban_id", "ban_list")
     regex_members = members.join(regex_hits, "address_id").where(
         F.col("ban_list").isNull() | (F.col("ban_list") == F.col("list_id"))
     ).join(addresses.select("address_id", "email"), "address_id")
