@@ -416,3 +416,14 @@ def streaming_bounce_events_hourly(spark: SparkSession, tables_dir: str) -> Data
     )
     run_to_completion(query)
     return bounce_counts.read_bounce_events_hourly(spark, f"{root}/out")
+
+
+# --- further reports -------------------------------------------------------------------
+
+def bounce_events_by_recipient_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bounces.bounce_events_by_recipient_domain(_tables(spark, tables_dir)["bounceevent"])
+
+
+def subscriber_list_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return subscribers.subscriber_list_counts(t["membership"], t["address"])

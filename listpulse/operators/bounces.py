@@ -112,3 +112,18 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
         .unionByName(regex_members.select(*cols))
         .distinct()
     )
+
+
+def bounce_events_by_recipient_domain(bounceevent: DataFrame) -> DataFrame:
+    """Bounce events per recipient domain and processed flag.
+
+    The domain is the lower-cased text after the last ``@`` of the bounced
+    e-mail; an e-mail that is NULL or has no ``@`` is labelled ``None``. A
+    spike concentrated on one domain points at that provider rather than at
+    the list server.
+    """
+    email = F.col("email")
+    domain = F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1)))
+    return bounceevent.groupBy(
+        label_text(domain).alias("domain"), flag_text("processed").alias("processed")
+    ).agg(F.count(F.lit(1)).alias("n_events"))

@@ -210,3 +210,19 @@ def list_exclusion_impact(membership: DataFrame, address: DataFrame) -> DataFram
     return subscribers.join(exclusive, "list_id", "left").select(
         "list_id", "n_subscribers", F.coalesce("n_exclusive", F.lit(0)).cast("bigint").alias("n_exclusive")
     )
+
+
+def subscriber_list_counts(membership: DataFrame, address: DataFrame) -> DataFrame:
+    """``(n_lists, n_subscribers)``: how many distinct subscribers are on exactly n non-NULL lists.
+
+    Shows how much of the audience sits on many lists, which is what the named
+    filters are meant to discount. Pairs are de-duplicated per (e-mail, list),
+    counted per e-mail, then per count; all three steps are partial aggregations.
+    """
+    per_email = (
+        subscriber_lists(membership, address)
+        .where(F.col("list_id").isNotNull())
+        .groupBy("email")
+        .agg(F.count(F.lit(1)).alias("n_lists"))
+    )
+    return per_email.groupBy("n_lists").agg(F.count(F.lit(1)).alias("n_subscribers"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,6 @@ class ScrapeContext:
     tables: Tables
     as_of: dt.datetime
     filters: FilterSet
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def host_counts(self) -> DataFrame:
@@ -59,14 +58,9 @@ class Family:
     help: str
     labels: tuple[str, ...]
     compute: Callable[[ScrapeContext], DataFrame]
+    # Families over tables an export may lack appear only when the table opens.
     optional_table: str | None = None
 
-    def present(self, ctx: ScrapeContext) -> bool:
-        """Families over optional tables only appear when the table is configured."""
-        if self.name == "filtered_members_total":
-            return bool(ctx.filters)
-        return self.optional_table is None or self.optional_table in ctx.tables
-
 
 FAMILIES: tuple[Family, ...] = (
     Family("domains_total", "Configured mail domains.", (),

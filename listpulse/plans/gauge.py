@@ -33,14 +33,3 @@ def gauge(
         series_text(labels).alias("series"),
         v.cast("double").alias("value"),
     )
-
-
-def grouped_count_samples(
-    df: DataFrame, metric: str, labels: Mapping[str, Column | str]
-) -> DataFrame:
-    """Count rows of ``df`` per label values and return them as samples."""
-    keyed = {name: (F.col(c) if isinstance(c, str) else c) for name, c in labels.items()}
-    counted = df.groupBy(*[c.alias(name) for name, c in keyed.items()]).agg(
-        F.count(F.lit(1)).alias("value")
-    )
-    return gauge(counted, metric, list(keyed))

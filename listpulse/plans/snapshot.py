@@ -123,34 +123,32 @@ def run_scrape(
 ) -> ScrapeRun:
     """Run one guarded scrape and write it to ``out_path`` (or a fresh shared work folder).
 
-    The filter configuration is validated first, outside the guard, so a bad
-    configuration stops the run instead of reporting the server as down.
+    The whole snapshot is written in one job to ``<out>/snapshot``; on success
+    the duration row is appended to it. The filter configuration is validated
+    first, outside the guard, so a bad configuration stops the run instead of
+    reporting the server as down.
     """
     filters = as_filter_set(spark, filters)
     as_of = to_datetime(as_of)
-    out_path = out_path or work_path(spark, "scrape")
+    base = (out_path or work_path(spark, "scrape")).rstrip("/")
     start = time.monotonic()
     try:
-        families = _materialise(build_snapshot(spark, tables, as_of, filters), f"{out_path}/families")
-        up, failed, error = True, None, None
+        build_snapshot(spark, tables, as_of, filters).write.mode("errorifexists").parquet(f"{base}/snapshot")
+        table, failed, error = f"{base}/snapshot", None, None
     except Exception as err:
         log.exception("scrape failed; evaluating families one at a time")
-        families, failed, error = _families_until_failure(spark, tables, as_of, filters, out_path)
-        up = failed is None
+        families, failed, error = _families_until_failure(spark, tables, as_of, filters, base)
+        if failed is not None:
+            families = families.unionByName(_stamp(_health_row(spark, "exporter_up", 0), as_of))
+        table = f"{base}/partial"
+        families.write.mode("errorifexists").parquet(table)
+    up = failed is None
     duration = time.monotonic() - start if up else None
-    if up:
-        samples = families
-    else:
-        samples = families.unionByName(_stamp(_health_row(spark, "exporter_up", 0), as_of))
-    rows = samples
-    if duration is not None:
-        rows = samples.unionByName(_stamp(_health_row(spark, "scrape_duration_seconds", duration), as_of))
-    rows = _materialise(rows, f"{out_path}/snapshot")
     if duration is not None:
+        _stamp(_health_row(spark, "scrape_duration_seconds", duration), as_of).write.mode("append").parquet(table)
         log.info("scrape of %s completed in %.3fs", as_of, duration)
-        samples = rows.where(F.col("metric") != "scrape_duration_seconds")
-    else:
-        samples = rows
+    rows = spark.read.parquet(table)
+    samples = rows.where(F.col("metric") != "scrape_duration_seconds") if up else rows
     return ScrapeRun(samples, up, duration, failed, error, rows)
 
 
