@@ -173,10 +173,12 @@ def metrics_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exposition_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """TYPE and sample lines of the latest healthy stored scrape."""
+    """Write the latest healthy stored scrape as exposition text; its TYPE and sample lines."""
     h = _history(spark, tables_dir)
     latest = history.healthy_instants(h).agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return exposition.rendered_lines(h.join(latest, "snapshot_ts", "left_semi"), DEFAULT_PREFIX)
+    stored = h.join(latest, "snapshot_ts", "left_semi")
+    exposition.write_exposition(stored, work_path(spark, "stored-scrape-text"), DEFAULT_PREFIX)
+    return exposition.rendered_lines(stored, DEFAULT_PREFIX)
 
 
 # --- history -------------------------------------------------------------------------
@@ -427,3 +429,8 @@ def bounce_events_by_recipient_domain(spark: SparkSession, tables_dir: str) -> D
 def subscriber_list_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return subscribers.subscriber_list_counts(t["membership"], t["address"])
+
+
+def unverified_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return subscribers.unverified_members(t["membership"], t["address"])

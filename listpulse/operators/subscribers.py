@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.emails import is_subscriber_email
-from listpulse.functions.labels import ROLE_MEMBER
+from listpulse.functions.labels import ROLE_MEMBER, label_text
 from listpulse.operators.filters import FilterSet
 
 # Relative standard deviation of the approximate distinct counts. The error of
@@ -226,3 +226,22 @@ def subscriber_list_counts(membership: DataFrame, address: DataFrame) -> DataFra
         .agg(F.count(F.lit(1)).alias("n_lists"))
     )
     return per_email.groupBy("n_lists").agg(F.count(F.lit(1)).alias("n_subscribers"))
+
+
+def unverified_members(membership: DataFrame, address: DataFrame) -> DataFrame:
+    """Per list, regular memberships matched to an address record never verified.
+
+    Only unverified address keys take part in the join, and the result is
+    counted per list label with a map-side partial step.
+    """
+    members = membership.where(
+        (F.col("role") == ROLE_MEMBER) & F.col("address_id").isNotNull()
+    ).select("address_id", "list_id")
+    unverified = address.where(F.col("verified_on").isNull() & F.col("id").isNotNull()).select(
+        F.col("id").alias("address_id")
+    )
+    return (
+        members.join(unverified, "address_id")
+        .groupBy(label_text("list_id").alias("list_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
