@@ -196,13 +196,13 @@ def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_retention(spark: SparkSession, tables_dir: str, retention_days: int = 30) -> DataFrame:
-    """Rewrite the de-duplicated history without instants older than the retention period."""
+    """Retire instants older than the retention period from the de-duplicated history table."""
     path = work_path(spark, "history-dedup")
     history_table.write_history_table(
         history.history_dedup(_tables(spark, tables_dir)["scrape_history"]), path
     )
     cutoff = history.history_retention_cut(EXPORT_AS_OF, retention_days)
-    return history_table.rewrite_retained(spark, path, work_path(spark, "history-retained"), cutoff)
+    return history_table.apply_retention(spark, path, cutoff)
 
 
 def history_downsample_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,18 +101,53 @@ def write_history_table(history: DataFrame, path: str) -> None:
     )
 
 
+_RETENTION = "_retention"
+
+
+def retention_cutoff(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The latest cutoff recorded for the history table at ``path``, if any."""
+    try:
+        markers = spark.read.parquet(f"{path.rstrip('/')}/{_RETENTION}")
+    except Exception:
+        return None
+    return markers.agg(F.max("cutoff").alias("cutoff")).first()["cutoff"]
+
+
 def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("snapshot_date")
+    """The history table at ``path`` without the instants retired by retention.
+
+    Retired day folders are pruned at the scan; the cutoff day is filtered by row.
+    """
+    table = spark.read.parquet(path)
+    cutoff = retention_cutoff(spark, path)
+    if cutoff is not None:
+        table = table.where((F.col("snapshot_date") >= F.lit(cutoff.date())) & (F.col("snapshot_ts") >= ntz(cutoff)))
+    return table.drop("snapshot_date")
+
+
+def apply_retention(spark: SparkSession, path: str, cutoff: dt.datetime | str) -> DataFrame:
+    """Retire the instants before ``cutoff`` from the history table at ``path``.
+
+    Records the cutoff in the table's hidden ``_retention`` folder, which every
+    read honours; kept instants stay byte-for-byte as they were, since no data
+    file is rewritten, and nothing is deleted. A later, earlier cutoff never
+    brings retired instants back. Returns the table as readers now see it.
+    """
+    cut = to_datetime(cutoff)
+    marker = spark.createDataFrame(
+        [(cut, utc_now())], "cutoff timestamp_ntz, recorded_at timestamp_ntz"
+    )
+    marker.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{_RETENTION}")
+    return read_history_table(spark, path)
 
 
 def rewrite_retained(spark: SparkSession, path: str, out_path: str, cutoff: dt.datetime | str) -> DataFrame:
-    """Write the history at ``path`` without instants before ``cutoff`` to ``out_path``.
+    """Write a compacted copy of the history at ``path`` without instants before ``cutoff``.
 
     Day folders wholly before the cutoff are pruned at the scan; kept rows are
-    written unchanged, in the same layout. Returns the new table.
+    written with their values unchanged, in the same layout, to ``out_path``.
     """
     cut = to_datetime(cutoff)
-    table = spark.read.parquet(path)
-    kept = table.where((F.col("snapshot_date") >= F.lit(cut.date())) & (F.col("snapshot_ts") >= ntz(cut)))
-    write_history_table(kept.drop("snapshot_date"), out_path)
+    kept = read_history_table(spark, path).where(F.col("snapshot_ts") >= ntz(cut))
+    write_history_table(kept, out_path)
     return read_history_table(spark, out_path)

@@ -44,3 +44,31 @@ def test_retention_keeps_rows_unchanged(spark, scratch):
     write_history_table(df, f"{scratch}/a")
     kept = rewrite_retained(spark, f"{scratch}/a", f"{scratch}/b", dt.datetime(2026, 10, 28, 6))
     assert sorted(tuple(r) for r in kept.collect()) == sorted(r for r in rows if r[0] >= dt.datetime(2026, 10, 28, 6))
+
+
+def test_retention_marker_hides_old_instants_and_keeps_files(spark, scratch):
+    import os
+
+    from listpulse.sinks.history_table import apply_retention, read_history_table
+
+    rows = [(dt.datetime(2026, 10, d, 6), "m", "", 1.0 * d, dt.datetime(2026, 10, d, 7)) for d in range(25, 32)]
+    df = spark.createDataFrame(rows, SCHEMA + ", ingested_at timestamp_ntz")
+    write_history_table(df, scratch)
+
+    def data_files():
+        out = {}
+        for root, _, files in os.walk(scratch):
+            for f in files:
+                if f.endswith(".parquet") and "_retention" not in root:
+                    p = os.path.join(root, f)
+                    out[p] = open(p, "rb").read()
+        return out
+
+    before = data_files()
+    kept = apply_retention(spark, scratch, dt.datetime(2026, 10, 28, 6))
+    expected = sorted(r for r in rows if r[0] >= dt.datetime(2026, 10, 28, 6))
+    assert sorted(tuple(r) for r in kept.collect()) == expected
+    assert data_files() == before
+    # An earlier cutoff later on does not bring retired instants back.
+    apply_retention(spark, scratch, dt.datetime(2026, 10, 1))
+    assert sorted(tuple(r) for r in read_history_table(spark, scratch).collect()) == expected
