@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.labels import (
-    REQUEST_HELD_MESSAGE,
     ROLE_MEMBER,
     ROLE_MODERATOR,
     ROLE_OWNER,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from listpulse.functions.numbers import sample_number_text
 from listpulse.plans.exposition import rendered_lines, write_exposition
