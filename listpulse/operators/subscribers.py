@@ -19,11 +19,16 @@ from listpulse.functions.emails import is_subscriber_email
 from listpulse.functions.labels import ROLE_MEMBER, label_text
 from listpulse.operators.filters import FilterSet
 
-# Relative standard deviation of the approximate distinct counts. The error of
-# an estimate stays well within 2 % at this setting, with 16,384 registers.
-APPROX_RSD = 0.005
-# Per-list estimates: many groups at once, so fewer registers per group.
-APPROX_PER_LIST_RSD = 0.01
+# Approximate distinct counts use the DataSketches HLL sketch (log2 of its
+# bucket count). Small sets stay exact coupon lists inside the sketch, so a
+# list of 11 subscribers counts 11; large ones have a relative standard error
+# of about 1.04 / sqrt(2 ** lg_k): 0.4 % per filter, 0.8 % per list.
+APPROX_FILTER_LG_K = 16
+APPROX_PER_LIST_LG_K = 14
+
+
+def _distinct_estimate(c: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
 def qualifying_memberships(membership: DataFrame, address: DataFrame) -> DataFrame:
@@ -143,15 +148,16 @@ def filtered_member_counts(
 
 
 def approx_filtered_member_counts(
-    spark: SparkSession, membership: DataFrame, address: DataFrame, filters: FilterSet, rsd: float = APPROX_RSD
+    spark: SparkSession, membership: DataFrame, address: DataFrame, filters: FilterSet,
+    lg_k: int = APPROX_FILTER_LG_K,
 ) -> DataFrame:
     """Per filter, an estimate of ``filtered_member_counts``; exactly 0 when nothing is kept.
 
     Each qualifying membership row is tagged with the configured filters that
     keep it (their number is bounded by the configuration), using the per-list
-    exclusion sets joined once. A HyperLogLog++ sketch per filter absorbs
-    repeated e-mails map-side, so after the join the only shuffle is one small
-    sketch per filter and task. Sketches merge deterministically.
+    exclusion sets joined once. One HLL sketch per filter absorbs repeated
+    e-mails map-side, so after the join the only shuffle is one small sketch
+    per filter and task; sketches merge by union, whatever the order.
     """
     names = list(filters.names)
     if not names:
@@ -167,21 +173,25 @@ def approx_filtered_member_counts(
         (F.col("kind") == "all")
         | (F.col("list_id").isNotNull() & ~F.coalesce(F.array_contains("excluded_by", F.col("filter")), F.lit(False)))
     )
-    estimates = kept.groupBy("filter").agg(F.approx_count_distinct("email", rsd).alias("estimate"))
+    estimates = kept.groupBy("filter").agg(_distinct_estimate("email", lg_k).alias("estimate"))
     return kinds.join(estimates, "filter", "left").select(
         "filter", F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("value")
     )
 
 
 def approx_subscribers_per_list(
-    membership: DataFrame, address: DataFrame, rsd: float = APPROX_PER_LIST_RSD
+    membership: DataFrame, address: DataFrame, lg_k: int = APPROX_PER_LIST_LG_K
 ) -> DataFrame:
-    """``(list_id, estimate)``: approximate distinct subscriber e-mails per non-NULL list."""
+    """``(list_id, estimate)``: approximate distinct subscriber e-mails per non-NULL list.
+
+    One HLL sketch per list, built map-side; a sketch stays a small exact
+    coupon set until its list grows large, so most lists cost a few bytes.
+    """
     return (
         qualifying_memberships(membership, address)
         .where(F.col("list_id").isNotNull())
         .groupBy("list_id")
-        .agg(F.approx_count_distinct("email", rsd).cast("double").alias("estimate"))
+        .agg(_distinct_estimate("email", lg_k).cast("double").alias("estimate"))
     )
 
 
