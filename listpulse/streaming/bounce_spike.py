@@ -2,9 +2,11 @@
 
 Each micro-batch appends its relevant rows (the bouncing-member family and the
 health family) to a landing table, then re-evaluates the spike condition only
-from the earliest instant the batch touches: an alert at instant ``t`` depends
-on ``t`` and the ``lookback`` healthy instants before it, so earlier alerts
-cannot change. The re-evaluated alerts are appended with the batch id and the
+from the earliest instant the batch touches, reading only rows from the
+lookback instant before it (each landing file holds the narrow time range of
+one batch, so the filter skips older files by their Parquet statistics). An
+alert at instant ``t`` depends on ``t`` and the ``lookback`` healthy instants
+before it, so earlier alerts cannot change. The re-evaluated alerts are appended with the batch id and the
 instant they start from; a reader takes each alert from the latest batch whose
 start covers it. Late rows can thus raise or withdraw alerts, and a replayed
 batch only repeats identical rows.
@@ -26,24 +28,26 @@ SPIKE_METRIC = "bouncing_members_total"
 
 
 def _evaluate(spark: SparkSession, out_path: str, lookback: int, factor: float) -> Callable[[DataFrame, int], None]:
+    landing_path = f"{out_path}/landing"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("metric").isin(SPIKE_METRIC, "exporter_up"))
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{out_path}/landing"
-        )
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(landing_path)
         first = rows.agg(F.min("snapshot_ts").alias("t")).first()["t"]
         if first is None:
             return
-        h = distinct_history(spark.read.parquet(f"{out_path}/landing"))
+        landing = spark.read.parquet(landing_path)
+        # The lookback-th healthy instant before the batch's earliest instant.
         before = (
-            healthy_instants(h)
-            .where(F.col("snapshot_ts") < F.lit(first))
+            healthy_instants(distinct_history(landing.where(F.col("snapshot_ts") < F.lit(first))))
             .orderBy(F.desc("snapshot_ts"))
             .limit(lookback)
             .agg(F.min("snapshot_ts").alias("t"))
             .first()["t"]
         )
-        scope = h if before is None else h.where(F.col("snapshot_ts") >= F.lit(before))
+        if before is not None:
+            landing = landing.where(F.col("snapshot_ts") >= F.lit(before))
+        scope = distinct_history(landing)
         fired = alerts.spike(scope, SPIKE_METRIC, lookback, factor).where(F.col("snapshot_ts") >= F.lit(first))
         fired.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
             f"{out_path}/alerts"
