@@ -23,6 +23,7 @@ from listpulse.operators import (
     counts,
     history,
     lists,
+    overlap,
     quality,
     subscribers,
     timestamps,
@@ -324,6 +325,18 @@ def list_exclusion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscribers.list_exclusion_impact(t["membership"], t["address"])
 
 
+def subscriber_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared verified subscribers of every pair of lists that shares any."""
+    t = _tables(spark, tables_dir)
+    return overlap.list_overlap_pairs(t["membership"], t["address"])
+
+
+def list_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of lists linked by at least 25 shared verified subscribers."""
+    t = _tables(spark, tables_dir)
+    return overlap.list_overlap_components(spark, t["membership"], t["address"])
+
+
 def approx_subscribers_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return subscribers.approx_subscribers_per_list(t["membership"], t["address"])
