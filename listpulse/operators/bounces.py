@@ -38,22 +38,52 @@ def _regex_full_match_ignoring_case(pattern: F.Column) -> F.Column:
 
 
 # Regular-expression bans are rules, few next to the addresses they test. Up to
-# this many distinct patterns are combined into literal alternations, each
-# compiled once per task; beyond it every pattern is tested by a theta join.
+# this many distinct patterns are grouped into chunks, and each chunk's literal
+# alternation is compiled once per task; beyond it every pattern is tested by a
+# theta join.
 MAX_COMBINED_PATTERNS = 50_000
 PATTERNS_PER_ALTERNATION = 500
 
 
-def _combined_patterns(regex_bans: DataFrame) -> list[str] | None:
-    """Alternations of all ban patterns (whole match, any case), or None above the bound."""
-    patterns = regex_bans.select("email").distinct().limit(MAX_COMBINED_PATTERNS + 1).collect()
+def _pattern_chunks(regex_bans: DataFrame) -> list[list[str]] | None:
+    """Distinct ban patterns, sorted and cut into chunks, or None above the bound."""
+    patterns = regex_bans.select("ban_email").distinct().limit(MAX_COMBINED_PATTERNS + 1).collect()
     if len(patterns) > MAX_COMBINED_PATTERNS:
         return None
-    texts = sorted(r["email"] for r in patterns)
-    return [
-        "(?i)\\A(?:" + "|".join(f"(?:{p})" for p in texts[i:i + PATTERNS_PER_ALTERNATION]) + ")\\z"
-        for i in range(0, len(texts), PATTERNS_PER_ALTERNATION)
-    ]
+    texts = sorted(r["ban_email"] for r in patterns)
+    return [texts[i:i + PATTERNS_PER_ALTERNATION] for i in range(0, len(texts), PATTERNS_PER_ALTERNATION)]
+
+
+def _alternation(texts: list[str]) -> str:
+    """One pattern matching a whole address, any case, when any of ``texts`` does."""
+    return "(?i)\\A(?:" + "|".join(f"(?:{p})" for p in texts) + ")\\z"
+
+
+def _regex_matches(addresses: DataFrame, regex: DataFrame) -> DataFrame:
+    """``(address_id, ban_id, ban_list)`` for every regular-expression ban an address matches.
+
+    Each address is tested once against every chunk's alternation and keeps
+    the numbers of the chunks it matches; those meet only their own chunk's
+    distinct patterns (an equi-join on the chunk number), which are tested
+    one by one, and the matched patterns meet their bans on the pattern text.
+    """
+    chunks = _pattern_chunks(regex)
+    if chunks is None:
+        return addresses.join(regex, F.expr("email RLIKE pattern")).select("address_id", "ban_id", "ban_list")
+    if not chunks:
+        return regex.select(F.lit(None).cast("bigint").alias("address_id"), "ban_id", "ban_list").where(F.lit(False))
+    spark = regex.sparkSession
+    chunk_of = spark.createDataFrame(
+        [(text, number) for number, texts in enumerate(chunks) for text in texts], "ban_email string, chunk int"
+    )
+    hit_chunks = F.filter(
+        F.array(*[F.when(F.col("email").rlike(_alternation(texts)), F.lit(number)) for number, texts in enumerate(chunks)]),
+        lambda c: c.isNotNull(),
+    )
+    tested = addresses.select("address_id", "email", F.explode(hit_chunks).alias("chunk"))
+    patterns = regex.select("ban_email", "pattern").distinct().join(chunk_of, "ban_email")
+    matched = tested.join(patterns, "chunk").where(F.expr("email RLIKE pattern")).select("address_id", "ban_email")
+    return matched.join(regex, "ban_email").select("address_id", "ban_id", "ban_list")
 
 
 def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataFrame) -> DataFrame:
@@ -65,10 +95,10 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
 
     Literal bans are equi-joins on the lower-cased e-mail (and the list for
     list bans), so every joined row is a result row. Regular expressions
-    cannot be indexed. Every address is first tested once against the
-    patterns combined into a few alternations; only addresses that match some
-    pattern meet the rule table in a theta join, which names the bans they
-    match. Patterns are tested per address, not per membership.
+    cannot be indexed: every address is tested once against the patterns
+    combined into a few alternations, and only the chunks it matches are
+    searched for the bans it matches. Patterns are tested per address, not per
+    membership.
     """
     members = membership.where(F.col("address_id").isNotNull()).select(
         F.col("id").alias("membership_id"), "list_id", "address_id"
@@ -82,6 +112,7 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
     )
     regex = ban.where(is_regex).select(
         F.col("id").alias("ban_id"),
+        F.col("email").alias("ban_email"),
         _regex_full_match_ignoring_case(F.col("email")).alias("pattern"),
         F.col("list_id").alias("ban_list"),
     )
@@ -91,18 +122,7 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
         literal.where(F.col("ban_list").isNotNull()).withColumnRenamed("ban_list", "list_id"),
         ["folded", "list_id"],
     )
-    candidates = addresses
-    combined = _combined_patterns(ban.where(is_regex))
-    if combined is not None:
-        if not combined:
-            candidates = addresses.where(F.lit(False))
-        else:
-            hit_any = F.lit(False)
-            for chunk in combined:
-                hit_any = hit_any | F.col("email").rlike(chunk)
-            candidates = addresses.where(hit_any)
-    regex_hits = candidates.join(regex, F.expr("email RLIKE pattern")).select("address_id", "ban_id", "ban_list")
-    regex_members = members.join(regex_hits, "address_id").where(
+    regex_members = members.join(_regex_matches(addresses, regex), "address_id").where(
         F.col("ban_list").isNull() | (F.col("ban_list") == F.col("list_id"))
     ).join(addresses.select("address_id", "email"), "address_id")
     cols = ["membership_id", "ban_id", "list_id", "email"]
