@@ -89,7 +89,7 @@ def read_spike_alerts(spark: SparkSession, out_path: str) -> DataFrame:
     except Exception:
         return spark.createDataFrame([], "snapshot_ts timestamp_ntz, metric string, series string, value double")
     return (
-        fired.join(F.broadcast(superseded_from), "batch_id")
+        fired.join(superseded_from, "batch_id")
         .where(F.col("superseded_from").isNull() | (F.col("snapshot_ts") < F.col("superseded_from")))
         .select("snapshot_ts", "metric", "series", "value")
         .distinct()
