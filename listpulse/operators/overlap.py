@@ -48,7 +48,7 @@ from listpulse.session import work_path
 # Number of list blocks; bounds the rows one e-mail produces at the pairing step.
 DEFAULT_BLOCKS = 32
 # List pairs a task expands at once before summing them.
-CHUNK_PAIRS = 1 << 21
+CHUNK_PAIRS = 1 << 20
 # Shared subscribers that link two lists into one cluster.
 DEFAULT_MIN_SHARED = 25
 # Propagation rounds before giving up; each round at least halves most label chains.
