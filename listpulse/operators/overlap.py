@@ -51,7 +51,8 @@ DEFAULT_BLOCKS = 32
 CHUNK_PAIRS = 1 << 20
 # Shared subscribers that link two lists into one cluster.
 DEFAULT_MIN_SHARED = 25
-# Propagation rounds before giving up; each round at least halves most label chains.
+# Propagation rounds before stopping with an error; with shortcutting, labels travel
+# geometrically farther each round, so real link graphs settle in a few dozen.
 MAX_ROUNDS = 200
 
 PAIR_SCHEMA = "list_a string, list_b string, shared bigint"
