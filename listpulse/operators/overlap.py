@@ -24,11 +24,10 @@ that no step pairs up one subscriber's lists row by row in a shuffle:
 
 ``list_overlap_components`` links two lists sharing at least ``min_shared``
 subscribers and labels every list with the smallest list id of its connected
-component. Labels are found by minimum-label propagation with shortcutting
-(each round a list takes the smallest label among its neighbours, then the
-label of its label), on the link graph only; each round is written under the
-shared work folder, which keeps the plan short and lets a lost executor
-recompute one round, not all of them.
+component. The link graph is rewired by alternating large-star and small-star
+steps until each component is a star around its smallest list; each step is
+written under the shared work folder, which keeps the plan short and lets a
+lost executor recompute one step, not all of them.
 """
 
 from __future__ import annotations
@@ -51,8 +50,7 @@ DEFAULT_BLOCKS = 32
 CHUNK_PAIRS = 1 << 20
 # Shared subscribers that link two lists into one cluster.
 DEFAULT_MIN_SHARED = 25
-# Propagation rounds before stopping with an error; with shortcutting, labels travel
-# geometrically farther each round, so real link graphs settle in a few dozen.
+# Star rounds before stopping with an error; O(log^2 n) rounds settle n linked lists.
 MAX_ROUNDS = 200
 
 PAIR_SCHEMA = "list_a string, list_b string, shared bigint"
@@ -198,52 +196,71 @@ def list_overlap_pairs(membership: DataFrame, address: DataFrame, n_blocks: int
     return partial.groupBy("list_a", "list_b").agg(F.sum("shared").cast("bigint").alias("shared"))
 
 
-def _neighbour_edges(links: DataFrame) -> DataFrame:
-    """``(src, dst)`` both ways for every link."""
-    return links.select(F.col("list_a").alias("src"), F.col("list_b").alias("dst")).unionByName(
-        links.select(F.col("list_b").alias("src"), F.col("list_a").alias("dst"))
+def _canonical(pairs: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Distinct undirected edges ``(a, b)`` with ``a < b``; self-loops dropped."""
+    return (
+        pairs.select(F.least(lo, hi).alias("a"), F.greatest(lo, hi).alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
     )
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: the smallest label over a list and its neighbours, then the label of that label."""
-    offered = edges.join(labels, F.col("src") == F.col("list_id")).select(F.col("dst").alias("list_id"), "label")
-    smallest = labels.unionByName(offered).groupBy("list_id").agg(F.min("label").alias("label"))
-    parent = smallest.select(F.col("list_id").alias("parent"), F.col("label").alias("parent_label"))
-    return smallest.join(parent, F.col("label") == F.col("parent"), "left").select(
-        "list_id", F.least("label", F.coalesce("parent_label", "label")).alias("label")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Join every node's larger neighbours to the smallest node of its neighbourhood."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
+    smallest = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
+    # Every edge (a, b) is a larger neighbour b of its smaller end a.
+    return _canonical(edges.join(smallest, F.col("a") == F.col("u")), "m", "b")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Join every node and its smaller neighbours to the smallest of those neighbours."""
+    smallest = edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
+    rewired = edges.join(smallest, F.col("b") == F.col("u")).select(F.col("m").alias("x"), F.col("a").alias("y"))
+    centre = smallest.select(F.col("m").alias("x"), F.col("u").alias("y"))
+    return _canonical(rewired.unionByName(centre), "x", "y")
+
+
+def _same_edges(left: DataFrame, right: DataFrame) -> bool:
+    for one, other in ((left, right), (right, left)):
+        if one.join(other, ["a", "b"], "left_anti").limit(1).count():
+            return False
+    return True
 
 
 def component_labels(spark: SparkSession, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(list_id, label)`` for every linked list: the smallest list id of its component.
 
-    Each round is written under the shared work folder and read back; rounds
-    stop when no label changes.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) rewire the link graph, never
+    growing its edge count, until it is a set of stars, each centred on its
+    component's smallest node; that takes O(log^2 n) rounds. Each step is
+    written under the shared work folder and read back; the rounds stop when
+    a round leaves the edges unchanged.
     """
     base = work_path(spark, "overlap-components")
-    edges_path = f"{base}/edges"
-    _neighbour_edges(links).write.parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = edges.groupBy("src").agg(F.min("dst").alias("smallest")).select(
-        F.col("src").alias("list_id"), F.least("src", "smallest").alias("label")
-    )
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = f"{base}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = written(_canonical(links, "list_a", "list_b"), "edges")
     for round_no in itertools.count():
         if round_no >= max_rounds:
-            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-        path = f"{base}/labels-{round_no}"
-        _propagate(edges, labels).write.parquet(path)
-        updated = spark.read.parquet(path)
-        changed = (
-            updated.alias("u").join(labels.alias("o"), "list_id")
-            .where(F.col("u.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise AssertionError("unreachable")
+            raise RuntimeError(f"link graph still changing after {max_rounds} rounds")
+        large = written(_large_star(edges), f"large-{round_no}")
+        small = written(_small_star(large), f"small-{round_no}")
+        settled = _same_edges(small, edges)
+        edges = small
+        if settled:
+            break
+    # Every component is now a star around its smallest node.
+    return edges.select(F.col("b").alias("list_id"), F.col("a").alias("label")).unionByName(
+        edges.select(F.col("a").alias("list_id"), F.col("a").alias("label"))
+    ).distinct()
 
 
 def list_overlap_components(

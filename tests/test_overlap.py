@@ -139,3 +139,15 @@ def test_long_chain_is_one_component(spark):
         spark, table(spark, "membership", membership), table(spark, "address", address), min_shared=2
     )
     assert {(r["component"], r["size"]) for r in got.collect()} == {("n00", 24)}
+
+
+def test_labels_of_a_shuffled_path_settle_in_few_rounds(spark, monkeypatch):
+    """A path whose ids are in random order: label spreading alone would need a round per hop."""
+    names = [f"p{i:03d}" for i in random.Random(5).sample(range(300), 300)]
+    links = spark.createDataFrame(list(zip(names, names[1:])), "list_a string, list_b string")
+    rounds = []
+    large_star = overlap._large_star
+    monkeypatch.setattr(overlap, "_large_star", lambda e: rounds.append(1) or large_star(e))
+    got = {r["list_id"]: r["label"] for r in overlap.component_labels(spark, links).collect()}
+    assert got == {n: "p000" for n in names}
+    assert len(rounds) <= 20
