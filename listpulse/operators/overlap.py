@@ -248,7 +248,8 @@ def component_labels(spark: SparkSession, links: DataFrame, max_rounds: int = MA
         return spark.read.parquet(path)
 
     edges = written(_canonical(links, "list_a", "list_b"), "edges")
-    for round_no in itertools.count():
+    rounds = itertools.count() if edges.limit(1).count() else iter(())
+    for round_no in rounds:
         if round_no >= max_rounds:
             raise RuntimeError(f"link graph still changing after {max_rounds} rounds")
         large = written(_large_star(edges), f"large-{round_no}")
