@@ -24,3 +24,53 @@ def slices(lengths: Sequence[int], limit: int = SLICE_SIZE) -> Iterator[slice]:
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+# Letters and digits, and every byte of a character beyond ASCII.
+_IN_WORD = np.array([chr(b).isalnum() if b < 0x80 else True for b in range(256)])
+# Weights of the bytes of a word by their place; longer words use them again.
+_PLACES = 1024
+_WEIGHTS = np.random.default_rng(20_261).integers(1, 2**63, _PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly, so that any of their bits can decide an order."""
+    values = (values ^ (values >> np.uint64(32))) * _MIX
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
+
+
+def words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words of all texts, and where each text's words begin and end.
+
+    Words are runs of letters and digits; what lies between them does not matter.
+    """
+    own = [text.lower().encode("utf-8", "replace") for text in texts]
+    data = np.frombuffer(b" ".join([*own, b""]), np.uint8)
+    bounds = np.cumsum([0, *(len(text) + 1 for text in own)])
+    inside = _IN_WORD[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    lengths = ends - starts
+    # Only bytes of words, each weighted by its place in the word.
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    weighted = (data[inside].astype(np.uint64) + np.uint64(1)) * _WEIGHTS[place % _PLACES]
+    return mixed(np.add.reduceat(weighted, first)), np.searchsorted(starts, bounds)
+
+
+def shingles(texts: Sequence[str], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``size`` neighbouring words of each text, and the texts' bounds among them."""
+    hashes, bounds = words(texts)
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    if not counts.any():
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    joined = hashes[: len(hashes) - size + 1].copy()
+    for i in range(1, size):
+        joined = joined * _MIX + hashes[i : len(hashes) - size + 1 + i]
+    starts = np.concatenate(([0], np.cumsum(counts)))
+    at = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], counts)
+    return mixed(joined[at]), starts
