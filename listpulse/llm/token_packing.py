@@ -39,34 +39,50 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 class WordTokenizer:
     """Token ids of texts, for a vocabulary that never joins what a space or line break parts.
 
-    Most words of a corpus repeat, so each distinct word is tokenised once.
+    Most words of a corpus repeat, so each distinct word is tokenised once. Ids
+    are kept as little-endian bytes, four for each.
     """
 
+    # How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on.
+    PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+    WRITTEN = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)) - set(PRINTABLE)))}
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, tuple[int, ...]] = {"": ()}
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {"": b""}
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of composed Latin letters: there is nothing to normalise but case and nothing to split."""
+        written = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(self.WRITTEN)
+        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(written))
 
     def _learn(self, words: set[str]) -> None:
-        # A run of letters and the comma or full stop after it are tokenised apart.
-        ends = {w for w in words if w[-1] in ",." and w[:-1].isalpha()}
-        wanted = list({w[:-1] for w in ends if w[:-1] not in self.words} | {w[-1] for w in ends} | (words - ends))
-        for word, found in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False)):
-            self.words[word] = tuple(found.ids)
-        for word in ends:
-            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
-
-    def ids(self, text: str) -> np.ndarray:
+        known, other = self.words, []
+        for word in words:
+            # A run of letters and the comma or full stop after it are tokenised apart.
+            stem, end = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
+            if stem.lower().isalpha() and max(stem) < "\u0250":
+                if stem not in known:
+                    known[stem] = self._letters(stem)
+                if end:
+                    known[word] = known[stem] + self._letters(end)
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": ()}
+            self.words = {"": b""}
         new = set(words).difference(self.words)
         if new:
             self._learn(new)
-        known = self.words
-        return np.array([i for word in words for i in known[word]], np.uint32)
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def _piece_batches(path: str, size: int):
@@ -76,11 +92,12 @@ def _piece_batches(path: str, size: int):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(tokenizer.ids(text.as_py()), np.uint32(END_OF_TEXT)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), size)):
-                    own = ids[start : start + size]
-                    rows.append((doc_id, piece, start, len(own), crc32(own), part, seen[len(own)]))
-                    seen[len(own)] += 1
+                ids = tokenizer.ids(text.as_py()) + END_OF_TEXT.to_bytes(4, "little")
+                for piece, start in enumerate(range(0, len(ids) // 4, size)):
+                    own = ids[4 * start : 4 * (start + size)]
+                    length = len(own) // 4
+                    rows.append((doc_id, piece, start, length, crc32(own), part, seen[length]))
+                    seen[length] += 1
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32", "part", "nth")
             columns = list(zip(*rows)) or [()] * len(names)
