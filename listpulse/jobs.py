@@ -334,7 +334,7 @@ def subscriber_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of lists linked by at least 25 shared verified subscribers."""
     t = _tables(spark, tables_dir)
-    return overlap.list_overlap_components(spark, t["membership"], t["address"])
+    return overlap.list_overlap_components(t["membership"], t["address"])
 
 
 def approx_subscribers_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:

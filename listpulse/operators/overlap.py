@@ -24,25 +24,22 @@ that no step pairs up one subscriber's lists row by row in a shuffle:
 
 ``list_overlap_components`` links two lists sharing at least ``min_shared``
 subscribers and labels every list with the smallest list id of its connected
-component. The link graph is rewired by alternating large-star and small-star
-steps until each component is a star around its smallest list; each step is
-written under the shared work folder, which keeps the plan short and lets a
-lost executor recompute one step, not all of them.
+component (see ``components``). A list with fewer subscribers than that can
+have no link, so it is left out before any pairing.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listpulse.operators.components import connected_components
 from listpulse.operators.subscribers import qualifying_memberships
-from listpulse.session import work_path
 
 # Number of list blocks; bounds the rows one e-mail produces at the pairing step.
 DEFAULT_BLOCKS = 32
@@ -50,8 +47,6 @@ DEFAULT_BLOCKS = 32
 CHUNK_PAIRS = 1 << 20
 # Shared subscribers that link two lists into one cluster.
 DEFAULT_MIN_SHARED = 25
-# Star rounds before stopping with an error; O(log^2 n) rounds settle n linked lists.
-MAX_ROUNDS = 200
 
 PAIR_SCHEMA = "list_a string, list_b string, shared bigint"
 
@@ -196,76 +191,7 @@ def list_overlap_pairs(membership: DataFrame, address: DataFrame, n_blocks: int
     return partial.groupBy("list_a", "list_b").agg(F.sum("shared").cast("bigint").alias("shared"))
 
 
-def _canonical(pairs: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Distinct undirected edges ``(a, b)`` with ``a < b``; self-loops dropped."""
-    return (
-        pairs.select(F.least(lo, hi).alias("a"), F.greatest(lo, hi).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Join every node's larger neighbours to the smallest node of its neighbourhood."""
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    smallest = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
-    # Every edge (a, b) is a larger neighbour b of its smaller end a.
-    return _canonical(edges.join(smallest, F.col("a") == F.col("u")), "m", "b")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Join every node and its smaller neighbours to the smallest of those neighbours."""
-    smallest = edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    rewired = edges.join(smallest, F.col("b") == F.col("u")).select(F.col("m").alias("x"), F.col("a").alias("y"))
-    centre = smallest.select(F.col("m").alias("x"), F.col("u").alias("y"))
-    return _canonical(rewired.unionByName(centre), "x", "y")
-
-
-def _same_edges(left: DataFrame, right: DataFrame) -> bool:
-    for one, other in ((left, right), (right, left)):
-        if one.join(other, ["a", "b"], "left_anti").limit(1).count():
-            return False
-    return True
-
-
-def component_labels(spark: SparkSession, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(list_id, label)`` for every linked list: the smallest list id of its component.
-
-    Alternating large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) rewire the link graph, never
-    growing its edge count, until it is a set of stars, each centred on its
-    component's smallest node; that takes O(log^2 n) rounds. Each step is
-    written under the shared work folder and read back; the rounds stop when
-    a round leaves the edges unchanged.
-    """
-    base = work_path(spark, "overlap-components")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = f"{base}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    edges = written(_canonical(links, "list_a", "list_b"), "edges")
-    rounds = itertools.count() if edges.limit(1).count() else iter(())
-    for round_no in rounds:
-        if round_no >= max_rounds:
-            raise RuntimeError(f"link graph still changing after {max_rounds} rounds")
-        large = written(_large_star(edges), f"large-{round_no}")
-        small = written(_small_star(large), f"small-{round_no}")
-        settled = _same_edges(small, edges)
-        edges = small
-        if settled:
-            break
-    # Every component is now a star around its smallest node.
-    return edges.select(F.col("b").alias("list_id"), F.col("a").alias("label")).unionByName(
-        edges.select(F.col("a").alias("list_id"), F.col("a").alias("label"))
-    ).distinct()
-
-
 def list_overlap_components(
-    spark: SparkSession,
     membership: DataFrame,
     address: DataFrame,
     min_shared: int = DEFAULT_MIN_SHARED,
@@ -278,17 +204,17 @@ def list_overlap_components(
     through links, the list itself when unlinked, and ``size`` counts the lists
     of the component.
     """
-    pairs = list_overlap_pairs(membership, address, n_blocks)
-    links = pairs.where(F.col("shared") >= min_shared).select("list_a", "list_b")
-    labels = component_labels(spark, links)
-    lists = (
+    sizes = (
         qualifying_memberships(membership, address)
         .where(F.col("list_id").isNotNull())
-        .select("list_id")
-        .distinct()
+        .groupBy("list_id")
+        .agg(F.count_distinct("email").alias("subscribers"))
     )
-    labelled = lists.join(labels, "list_id", "left").select(
-        "list_id", F.coalesce("label", "list_id").alias("component")
+    linkable = sizes.where(F.col("subscribers") >= min_shared).select("list_id")
+    pairs = list_overlap_pairs(membership.join(linkable, "list_id", "left_semi"), address, n_blocks)
+    found = connected_components(pairs.where(F.col("shared") >= min_shared), "list_a", "list_b")
+    labelled = sizes.join(found, F.col("list_id") == F.col("node"), "left").select(
+        "list_id", F.coalesce("component", "list_id").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("list_id", "component", F.col("size").cast("bigint"))
+    counts = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(counts, "component").select("list_id", "component", F.col("size").cast("bigint"))

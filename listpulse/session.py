@@ -3,11 +3,13 @@
 Jobs that must materialise intermediate results (a guarded scrape, a written
 history, a stream's checkpoint) write them under the folder the cluster names
 in ``spark.checkpoint.dir``: a shared file system that survives the loss of
-any executor. Nothing is written to machine-local temporary folders.
+any executor. Only a session that runs on one machine may leave it unset; it
+then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        # One machine, so its own folder is shared by all there is.
+        root = tempfile.mkdtemp(prefix="listpulse-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach"

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from listpulse.operators import overlap
+from listpulse.operators import components, overlap
 from rows import table
 
 VERIFIED = dt.datetime(2026, 1, 1)
@@ -119,7 +119,7 @@ def test_components_follow_links_of_at_least_min_shared(spark):
         ("solo",): 3,
     })
     got = overlap.list_overlap_components(
-        spark, table(spark, "membership", membership), table(spark, "address", address), min_shared=25
+        table(spark, "membership", membership), table(spark, "address", address), min_shared=25
     )
     rows = {r["list_id"]: (r["component"], r["size"]) for r in got.collect()}
     assert rows == {
@@ -136,7 +136,7 @@ def test_long_chain_is_one_component(spark):
     order = names[::2] + names[1::2][::-1]
     membership, address = _cluster_rows({(order[i], order[i + 1]): 2 for i in range(len(order) - 1)})
     got = overlap.list_overlap_components(
-        spark, table(spark, "membership", membership), table(spark, "address", address), min_shared=2
+        table(spark, "membership", membership), table(spark, "address", address), min_shared=2
     )
     assert {(r["component"], r["size"]) for r in got.collect()} == {("n00", 24)}
 
@@ -146,8 +146,8 @@ def test_labels_of_a_shuffled_path_settle_in_few_rounds(spark, monkeypatch):
     names = [f"p{i:03d}" for i in random.Random(5).sample(range(300), 300)]
     links = spark.createDataFrame(list(zip(names, names[1:])), "list_a string, list_b string")
     rounds = []
-    large_star = overlap._large_star
-    monkeypatch.setattr(overlap, "_large_star", lambda e: rounds.append(1) or large_star(e))
-    got = {r["list_id"]: r["label"] for r in overlap.component_labels(spark, links).collect()}
+    large_star = components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda e: rounds.append(1) or large_star(e))
+    got = {r["node"]: r["component"] for r in components.connected_components(links, "list_a", "list_b").collect()}
     assert got == {n: "p000" for n in names}
     assert len(rounds) <= 20
