@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.session import work_path
@@ -23,6 +23,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def whole_text(column: str = "text") -> F.Column:
+def whole_text(column: str = "text") -> Column:
     """The text of a document; a null text counts as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
