@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from listpulse.session import work_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -16,11 +18,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
 
     Cuts the lineage: a lost executor costs no recomputation of what came
-    before, and later steps that read the table twice compute it once.
+    before, and later steps that read the table twice compute it once. The
+    shuffle files behind the table are freed as soon as it is written.
     """
-    path = work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_text(column: str = "text") -> Column:
