@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 # Characters or bytes worked on at once; a longer text makes a slice of its own.
-SLICE_SIZE = 1_000_000
+SLICE_SIZE = 250_000
 
 
 def slices(lengths: Sequence[int], limit: int = SLICE_SIZE) -> Iterator[slice]:
