@@ -38,7 +38,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for written, canonical in EQUIVALENT_SPELLINGS:
         plain = F.replace(plain, F.lit(written), F.lit(canonical))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(canonical: Column) -> Column:

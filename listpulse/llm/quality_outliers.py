@@ -269,7 +269,7 @@ def keep_sound_documents(docs: DataFrame, fit: Fit = Fit()) -> DataFrame:
     Rows that share an id, or have none, stay together if any of them is kept.
     """
     kept = judge(docs, fit).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].cast("bigint").eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

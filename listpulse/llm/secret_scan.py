@@ -173,15 +173,15 @@ def _spans(rule: Rule, order: int) -> Column:
     return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, step, lambda acc: acc["spans"])).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """``docs`` with ``secrets``: spans ``(start, order, end, kind)`` sorted by start, then rule order.
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES, column: str = "secrets") -> DataFrame:
+    """``docs`` with ``column``: spans ``(start, order, end, kind)`` sorted by start, then rule order.
 
     Spans of one rule never overlap; spans of different rules may. A null text
     has no spans. Rows with equal or null ``doc_id`` are judged each on its own
-    text. Other columns pass through; a column ``secrets`` is replaced.
+    text. Other columns pass through; one named ``column`` is replaced.
     """
     possible = candidates(docs, rules).select(F.col("doc_id").alias("candidate_id"), "kinds")
-    own = docs.drop("secrets")
+    own = docs.drop(column)
     row = own.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row"), "doc_id", whole_text().alias("text"))
     joined = row.join(possible, F.col("doc_id") == F.col("candidate_id"), "left")
     found = []
@@ -192,7 +192,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFram
             possible_here = F.col("doc_id").isNull() | F.array_contains("kinds", rule.kind)
             spans = F.when(possible_here, spans).otherwise(F.array())
         found.append(spans)
-    return joined.select("row", F.array_sort(F.concat(*found)).alias("secrets")).select("row.*", "secrets")
+    return joined.select("row", F.array_sort(F.concat(*found)).alias("spans")).select("row.*", F.col("spans").alias(column))
 
 
 def span_text(spans: Column) -> Column:
@@ -218,9 +218,13 @@ def redact(text: Column, spans: Column, mark: str = REDACTED) -> Column:
 
 def redact_documents(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a mark and ``n_chars`` counted anew."""
-    clean = find_secrets(docs, rules).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    spans = "secrets"
+    while spans in docs.columns:
+        spans += "_"
+    found = find_secrets(docs, rules, spans)
+    clean = found.withColumn("text", redact(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
-        changed = F.size("secrets") > 0
+        changed = F.size(spans) > 0
         clean = clean.withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
 

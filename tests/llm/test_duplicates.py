@@ -1,0 +1,127 @@
+"""Near duplicates, repeated passages and benchmark leaks against brute force on small rows."""
+
+from __future__ import annotations
+
+import hashlib
+import random
+import re
+
+import numpy as np
+import pytest
+from conftest import prose
+
+from listpulse.llm import decontamination, near_duplicates, repeated_passages, text_arrays
+
+
+def shingle_set(text: str | None) -> set[tuple[str, ...]]:
+    words = re.findall(r"\w+", (text or "").lower())
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def edited(text: str, seed: int, n: int) -> str:
+    words = text.split(" ")
+    for i in random.Random(seed).sample(range(len(words)), n):
+        words[i] = f"new{seed}x{i}"
+    return " ".join(words)
+
+
+def test_shingles_ignore_case_and_marks():
+    one, _ = text_arrays.shingles(["One, two three-four FIVE six"])
+    many, bounds = text_arrays.shingles(["one two", "", "one two three four five six!", "x"])
+    assert bounds.tolist() == [0, 0, 0, 2, 2] and (many == one).all() and len(set(one.tolist())) == 2
+
+
+# --- near duplicates ----------------------------------------------------------
+
+def test_classes_match_brute_force(docs_of):
+    base = [prose(i, 160) for i in range(6)]
+    texts = [edited(base[i % 6], i, i % 7) for i in range(60)] + base + ["few words", "few words", "few words more"]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs_of(texts)).collect()}
+    sets = [shingle_set(t) for t in texts]
+    label = list(range(len(texts)))
+    for _ in texts:
+        for a in range(len(texts)):
+            for b in range(a):
+                shared = len(sets[a] & sets[b])
+                if texts[a] == texts[b] or sets[a] and shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
+                    label[a] = label[b] = min(label[a], label[b])
+    assert found == dict(enumerate(label))
+
+
+def test_similarity_needs_the_order():
+    values = np.random.default_rng(1).integers(0, 2**63, 200, np.uint64)
+    assert near_duplicates.similarity(values, values) == 1
+    assert near_duplicates.similarity(values, np.concatenate((values[100:], values[:100]))) == 0
+    assert near_duplicates.similarity(values, values[20:]) == pytest.approx(0.9)
+    assert near_duplicates.similarity(values[:0], values[:0]) == 0
+
+
+def test_near_duplicates_of_odd_documents(odd_docs):
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(odd_docs).collect()}
+    assert classes == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5}
+    kept = near_duplicates.keep_one_of_each(odd_docs)
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 1, 3, 4, 5] and kept.columns == odd_docs.columns
+    assert near_duplicates.keep_one_of_each(odd_docs.limit(0)).count() == 0
+
+
+# --- repeated passages --------------------------------------------------------
+
+def cut_by_hand(texts: list[bytes]) -> list[tuple[int, int, int, str]]:
+    size, seen, out = repeated_passages.LENGTH, set(), []
+    for text in texts:
+        starts = range(len(text) - size + 1)
+        gone = {p for s in starts if text[s : s + size] in seen for p in range(s, s + size)}
+        seen |= {text[s : s + size] for s in starts}
+        kept = bytes(b for i, b in enumerate(text) if i not in gone)
+        out.append((len(text), len(gone), sum(p - 1 not in gone for p in gone), hashlib.sha256(kept).hexdigest()))
+    return out
+
+
+@pytest.mark.parametrize("bucket_bytes", [2_000, 16_000_000])
+def test_cuts_match_brute_force(docs_of, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
+    shared = [prose(i, 12) for i in range(5)]
+    texts = [prose(100 + i, i % 40) + shared[i % 5][i % 13 :] + prose(200 + i, 9) for i in range(40)]
+    texts += [texts[3], "é" * 60, "x" + "é" * 40, "ab" * 400, "ab" * 30, "z" * 49, "z" * 49, "z" * 50, "z" * 50, None, ""]
+    found = repeated_passages.cut_repeats(docs_of(texts).repartition(7)).orderBy("doc_id").collect()
+    expected = cut_by_hand([(t or "").encode() for t in texts])
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found] == expected
+
+
+def test_cuts_of_odd_documents(odd_docs):
+    found = repeated_passages.cut_repeats(odd_docs)
+    assert found.count() == odd_docs.count()
+    assert found.where("doc_id IS NULL OR doc_id <= 5").agg({"n_removed": "sum"}).first()[0] == 0
+    copy = found.where("doc_id = 6").first()
+    assert copy["n_removed"] == copy["n_bytes"] and copy["kept_text"] == ""
+    assert repeated_passages.cut_repeats(odd_docs.limit(0)).count() == 0
+
+
+# --- benchmark leaks ----------------------------------------------------------
+
+def test_leaks_match_exact_containment(spark, docs_of, monkeypatch):
+    items = [prose(1000 + i, n) for i, n in enumerate((5, 7, 12, 20, 33, 64, 90, 150))]
+    texts = []
+    for i in range(64):
+        item = edited(items[i % 8], i, i // 16) if i % 8 > 3 else items[i % 8]
+        texts.append(prose(i, 40 * i) + "\n" + item.upper() + " " + prose(500 + i, 300))
+    texts += [items[6][: len(items[6]) // 2], prose(7777, 900), None, ""]
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "too short"), (7, items[7])], "item_id long, text string")
+    expected = set()
+    for item_id, item in enumerate(items):
+        own = shingle_set(item)
+        expected |= {(d, item_id) for d, text in enumerate(texts) if len(own & shingle_set(text)) >= 0.8 * len(own)}
+    assert len(expected) > 50
+    found = decontamination.find_leaks(docs_of(texts), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected and found.count() == len(expected)
+    monkeypatch.setattr(decontamination.item_blocks, "__defaults__", (500,))
+    clean = decontamination.drop_leaks(docs_of(texts), benchmark)
+    assert {r["doc_id"] for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
+
+
+def test_leaks_of_odd_documents(spark, odd_docs):
+    benchmark = spark.createDataFrame([(1, prose(3, 20))], "item_id long, text string")
+    assert decontamination.drop_leaks(odd_docs, benchmark).count() == odd_docs.count() - 1
+    assert decontamination.drop_leaks(odd_docs, benchmark.limit(0)).exceptAll(odd_docs).count() == 0
+    assert decontamination.find_leaks(odd_docs, benchmark.limit(0)).count() == 0
+    assert decontamination.find_leaks(odd_docs.limit(0), benchmark).count() == 0
