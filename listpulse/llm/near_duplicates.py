@@ -8,7 +8,8 @@ agree in many samples only if they share shingles in the same order.
 
 Texts with equal samples meet in a group. A group never forms all its pairs:
 its members are compared with its centre, the one that most others agree with,
-and so they are again within the finer groups that agree in several samples.
+then with a centre of those that are still apart, and likewise within the finer
+groups that agree in several samples.
 An alignment of the shingles within a band decides which pairs are links;
 connected links make a class.
 """
@@ -33,6 +34,8 @@ MIN_SIMILARITY = 0.8
 SAMPLES = 16
 # Neighbouring samples that must agree in a group.
 GROUPINGS = (1, 2, 4)
+# Centres that each group gets in turn, the later ones from what no earlier one reached.
+ROUNDS = 3
 
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 _LAST = ~np.uint64(0)
@@ -140,33 +143,64 @@ def _digest() -> Column:
     return F.unhex(F.md5(F.col("text").cast("binary")))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``(a, b)``: texts of ``(doc_id, samples)`` and the centre of each group they are in."""
+def sample_groups(texts: DataFrame) -> DataFrame:
+    """``(key, member, agreement)``: texts of ``(doc_id, samples)`` that share neighbouring samples with others.
+
+    ``agreement`` is high for a text that others are copies of: it sits in the largest groups.
+    """
     keys = [
-        F.struct(F.lit(n).alias("n"), F.lit(i).alias("i"), F.xxhash64(*[F.col("samples")[i + k] for k in range(n)]).alias("h"))
+        F.xxhash64(F.lit(n), F.lit(i), *[F.col("samples")[i + k] for k in range(n)])
         for n in GROUPINGS
         for i in range(0, SAMPLES, n)
     ]
-    members = texts.where(F.size("samples") > 0).select("doc_id", F.explode(F.array(*keys)).alias("key"))
+    members = texts.where(F.size("samples") > 0).select(F.col("doc_id").alias("member"), F.explode(F.array(*keys)).alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(sizes, "key"), "near-duplicate-groups")
-    agreement = members.groupBy("doc_id").agg(F.sum("size").alias("agreement"))
-    best = F.max_by("doc_id", F.struct("agreement", -F.col("doc_id")))
-    centres = members.join(agreement, "doc_id").groupBy("key").agg(best.alias("b"))
-    pairs = members.join(centres, "key").select(F.col("doc_id").alias("a"), "b")
-    return pairs.where("a != b").distinct()
-
-
-def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` ``(a, b)`` whose texts are near duplicates."""
-    pairs = stored(pairs, "near-duplicate-candidates")
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    # Only texts with a partner travel again; of rows that share an id, the same one as everywhere.
-    own = texts.join(wanted, F.col("doc_id") == F.col("id")).groupBy("id").agg(F.min_by("text", _digest()).alias("text"))
+    agreement = members.groupBy("member").agg(F.sum("size").alias("agreement"))
+    return stored(members.join(agreement, "member").select("key", "member", "agreement"), "near-duplicate-members")
+
+
+def centre_pairs(groups: DataFrame, components: DataFrame | None, centres: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The next centre ``(key, b)`` of each group, and the pairs ``(a, b)`` of it with members not yet connected to it.
+
+    The next centre is the member of highest agreement among those that no
+    earlier centre of the group is connected to.
+    """
+    if components is None:
+        placed = groups.withColumn("component", F.col("member"))
+        open_members = placed
+    else:
+        known = components.select(F.col("node").alias("member"), "component")
+        placed = groups.join(known, "member", "left").withColumn("component", F.coalesce("component", "member"))
+        placed = stored(placed, "near-duplicate-placed")
+        reached = centres.join(known, F.col("b") == F.col("member"), "left").select("key", F.coalesce("component", "b").alias("component"))
+        open_members = placed.join(reached.distinct(), ["key", "component"], "left_anti")
+    best = F.max_by(F.struct("member", "component"), F.struct("agreement", -F.col("member"))).alias("best")
+    chosen = open_members.groupBy("key").agg(best).select("key", F.col("best.member").alias("b"), F.col("best.component").alias("own"))
+    pairs = placed.join(chosen, "key").where("component != own").select(F.col("member").alias("a"), "b").distinct()
+    return pairs, chosen.select("key", "b")
+
+
+def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` between near-duplicate texts, each named by its document, and their components."""
+    groups = sample_groups(distinct)
+    # Only texts with company travel again; of rows that share an id, the same one as everywhere. The ids
+    # grow with the corpus, so they are never broadcast.
+    wanted = groups.select("member").distinct().hint("merge")
+    own = docs.join(wanted, F.col("doc_id") == F.col("member")).groupBy("member").agg(F.min_by("text", _digest()).alias("text"))
     own = stored(own, "near-duplicate-texts")
-    first = own.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    second = own.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_link_batches, "a long, b long")
+    first = own.select(F.col("member").alias("a"), F.col("text").alias("text_a"))
+    second = own.select(F.col("member").alias("b"), F.col("text").alias("text_b"))
+    links = components = centres = None
+    for _ in range(rounds):
+        pairs, chosen = centre_pairs(groups, components, centres)
+        chosen = stored(chosen, "near-duplicate-centres")
+        compared = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+        found = stored(compared.mapInArrow(_link_batches, "a long, b long"), "near-duplicate-links")
+        links = found if links is None else links.unionByName(found)
+        centres = chosen if centres is None else centres.unionByName(chosen)
+        components = connected_components(links, "a", "b")
+    return links, components
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,8 +223,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min_by("samples", "doc_id").alias("samples"), F.min("doc_id").alias("doc_id")
     )
     distinct = stored(equal, "distinct-texts")
-    links = stored(similar_pairs(rows, candidate_pairs(distinct)), "near-duplicate-links")
-    components = connected_components(links, "a", "b")
+    links, components = text_links(distinct, rows)
     ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     counts = ends.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count(F.lit(1)).alias("n_links"))
     classes = (
@@ -208,7 +241,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows without an id cannot be told apart and all stay.
     """
     kept = near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    named = docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
     return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 
 
