@@ -1,46 +1 @@
 """Column functions shared by the operators: labels, time, e-mail test, numbers."""
-
-from listpulse.functions.emails import SUBSCRIBER_EMAIL_PATTERN, is_subscriber_email
-from listpulse.functions.labels import (
-    NULL_LABEL,
-    REQUEST_TYPE_NAMES,
-    ROLE_NAMES,
-    code_name,
-    escape_label_value,
-    flag_text,
-    label_text,
-    request_type_name,
-    role_name,
-    series_text,
-)
-from listpulse.functions.numbers import sample_number_text
-from listpulse.functions.timefns import (
-    epoch_seconds,
-    ntz,
-    ntz_date,
-    to_datetime,
-    utc_now,
-    whole_days_between,
-)
-
-__all__ = [
-    "NULL_LABEL",
-    "REQUEST_TYPE_NAMES",
-    "ROLE_NAMES",
-    "SUBSCRIBER_EMAIL_PATTERN",
-    "code_name",
-    "epoch_seconds",
-    "escape_label_value",
-    "flag_text",
-    "is_subscriber_email",
-    "label_text",
-    "ntz",
-    "ntz_date",
-    "request_type_name",
-    "role_name",
-    "sample_number_text",
-    "series_text",
-    "to_datetime",
-    "utc_now",
-    "whole_days_between",
-]

@@ -61,6 +61,14 @@ def escape_label_value(c: Column | str) -> Column:
     return F.replace(c, F.lit('"'), F.lit('\\"'))
 
 
+def unescaped_label(c: Column | str) -> Column:
+    """The value that ``escape_label_value`` was given."""
+    kept = F.lit("\0")  # stands for a backslash meanwhile
+    c = F.replace(col_of(c), F.lit("\\\\"), kept)
+    c = F.replace(F.replace(c, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"'))
+    return F.replace(c, kept, F.lit("\\"))
+
+
 def series_text(labels: Mapping[str, Column | str] | Sequence[tuple[str, Column | str]]) -> Column:
     """Labels sorted by name as ``name="value"`` pairs joined by commas; '' when none.
 

@@ -58,8 +58,3 @@ def epoch_seconds(ts: Column) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(MICROS_PER_DAY)).cast("int")
-
-
-def ntz_date(ts: Column) -> Column:
-    """Calendar date of a UTC wall-clock instant."""
-    return F.to_date(ts)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.operators import (
@@ -189,21 +189,21 @@ def history_dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collapse repeated history rows and write the result as a table; read it back."""
-    path = work_path(spark, "history-dedup")
-    deduped = history.history_dedup(_tables(spark, tables_dir)["scrape_history"])
-    history_table.write_history_table(deduped, path)
-    return history_table.read_history_table(spark, path)
+    """Collapse repeated history rows and store the result as a history table; read it back."""
+    return history_table.read_history(spark, _deduplicated_history(spark, tables_dir))
 
 
 def history_retention(spark: SparkSession, tables_dir: str, retention_days: int = 30) -> DataFrame:
-    """Retire instants older than the retention period from the de-duplicated history table."""
+    """Rewrite the de-duplicated history table without the instants older than the retention period."""
+    path = _deduplicated_history(spark, tables_dir)
+    history_table.rewrite_history(spark, path, history.history_retention_cut(EXPORT_AS_OF, retention_days))
+    return history_table.read_history(spark, path)
+
+
+def _deduplicated_history(spark: SparkSession, tables_dir: str) -> str:
     path = work_path(spark, "history-dedup")
-    history_table.write_history_table(
-        history.history_dedup(_tables(spark, tables_dir)["scrape_history"]), path
-    )
-    cutoff = history.history_retention_cut(EXPORT_AS_OF, retention_days)
-    return history_table.apply_retention(spark, path, cutoff)
+    history_table.append_snapshot(history.history_dedup(_tables(spark, tables_dir)["scrape_history"]), path)
+    return path
 
 
 def history_downsample_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,12 +403,11 @@ def membership_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the membership table with repeated identical rows stored once; read it back."""
     membership = _tables(spark, tables_dir)["membership"]
     path = work_path(spark, "membership-dedup")
-    quality.membership_dedup(membership).write.mode("errorifexists").parquet(path)
-    cleaned = spark.read.parquet(path)
-    counted = membership.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    kept = cleaned.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    log.info("membership dedup wrote %d rows to %s, removing %d repeated rows", kept, path, counted - kept)
-    return cleaned
+    seen, kept = Observation(), Observation()
+    n_rows = F.count(F.lit(1)).alias("n")
+    quality.membership_dedup(membership.observe(seen, n_rows)).observe(kept, n_rows).write.mode("errorifexists").parquet(path)
+    log.info("membership dedup wrote %d of %d rows to %s", kept.get["n"], seen.get["n"], path)
+    return spark.read.parquet(path)
 
 
 # --- streams ---------------------------------------------------------------------------

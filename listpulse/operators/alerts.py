@@ -1,11 +1,9 @@
 """Alert conditions over the scrape history.
 
 Each alert returns its firing rows as ``(snapshot_ts, metric, series, value)``.
-Threshold alerts read the distinct history directly. Growth and spike alerts
-read the dense grid (see ``history.metric_grid``), so a series that vanished
-because its count fell to 0 reads as 0, and failed scrapes, which are not in the
-grid, neither break nor extend a trend. Per-series windows run over one
-series' grid rows, whose number is the number of healthy scrapes.
+Growth and spike alerts look back over healthy instants only, so failed scrapes
+neither break nor extend a trend. A series without a row was 0 at that instant;
+as counts are never negative, only stored rows can fire.
 """
 
 from __future__ import annotations
@@ -13,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listpulse.operators.history import SAMPLE_KEY, metric_grid
+from listpulse.functions.labels import unescaped_label
+from listpulse.operators.history import SAMPLE_KEY, metric_grid, numbered_values
 
 ALERT_COLUMNS = ("snapshot_ts", "metric", "series", "value")
 
@@ -32,17 +31,15 @@ def lists_in_emergency(h: DataFrame) -> DataFrame:
 
 
 def growth(h: DataFrame, metric: str, series_filter: Column | None = None, steps: int = 2) -> DataFrame:
-    """Grid rows whose value rose strictly at each of the last ``steps`` healthy instants."""
-    grid = metric_grid(h, metrics=[metric], exclude=None, series_filter=series_filter)
-    w = Window.partitionBy("metric", "series").orderBy("snapshot_ts")
-    lagged = grid.select(
-        *ALERT_COLUMNS, *[F.lag("value", k).over(w).alias(f"lag{k}") for k in range(1, steps + 1)]
-    )
-    values = [F.col("value")] + [F.col(f"lag{k}") for k in range(1, steps + 1)]
-    rising = F.lit(True)
-    for later, earlier in zip(values, values[1:]):
-        rising = rising & earlier.isNotNull() & (later > earlier)
-    return lagged.where(rising).select(*ALERT_COLUMNS)
+    """Values that rose strictly at each of the last ``steps`` healthy instants."""
+    rows = numbered_values(h, metric, series_filter)
+    by_instant = Window.partitionBy("metric", "series").orderBy("n")
+    earlier = [F.coalesce(F.max("value").over(by_instant.rangeBetween(-k, -k)), F.lit(0.0)) for k in range(1, steps + 1)]
+    traced = rows.select(*ALERT_COLUMNS, "n", F.array("value", *earlier).alias("trace"))
+    rising = F.col("n") > steps
+    for k in range(steps):
+        rising = rising & (F.col("trace")[k] > F.col("trace")[k + 1])
+    return traced.where(rising).select(*ALERT_COLUMNS)
 
 
 def held_requests_growth(h: DataFrame, steps: int = 2) -> DataFrame:
@@ -58,22 +55,16 @@ def workflow_states_growth(h: DataFrame, steps: int = 2) -> DataFrame:
 
 
 def spike(h: DataFrame, metric: str, lookback: int = 5, factor: float = 2.0) -> DataFrame:
-    """Grid rows strictly above ``factor`` times the mean of the previous ``lookback`` grid values.
+    """Values strictly above ``factor`` times the mean over the previous ``lookback`` healthy instants.
 
     Needs a full lookback; a mean of 0 fires on any positive value.
     """
-    grid = metric_grid(h, metrics=[metric], exclude=None)
-    w = Window.partitionBy("metric", "series").orderBy("snapshot_ts").rowsBetween(-lookback, -1)
+    window = Window.partitionBy("metric", "series").orderBy("n").rangeBetween(-lookback, -1)
+    mean = F.coalesce(F.sum("value").over(window), F.lit(0.0)) / F.lit(float(lookback))
     return (
-        grid.select(
-            *ALERT_COLUMNS,
-            F.count("value").over(w).alias("n_prev"),
-            F.sum("value").over(w).alias("sum_prev"),
-        )
-        .where(
-            (F.col("n_prev") == lookback)
-            & (F.col("value") > F.lit(float(factor)) * (F.col("sum_prev") / F.lit(float(lookback))))
-        )
+        numbered_values(h, metric)
+        .select(*ALERT_COLUMNS, "n", mean.alias("mean"))
+        .where((F.col("n") > lookback) & (F.col("value") > F.lit(float(factor)) * F.col("mean")))
         .select(*ALERT_COLUMNS)
     )
 
@@ -103,7 +94,7 @@ def bounce_anomaly_scores(h: DataFrame, baseline: int = 28, min_points: int = 8)
     enough = (F.col("n_baseline") >= min_points) & (F.col("baseline_std") > 0)
     return scored.select(
         "snapshot_ts",
-        F.regexp_extract("series", r'list_id="((?:[^"\\]|\\.)*)"', 1).alias("list_id"),
+        unescaped_label(F.regexp_extract("series", r'list_id="((?:[^"\\]|\\.)*)"', 1)).alias("list_id"),
         "series",
         "value",
         "n_baseline",

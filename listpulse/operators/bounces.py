@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpulse.functions.labels import ROLE_MEMBER, flag_text, label_text
@@ -33,57 +33,33 @@ def unprocessed_bounce_backlog(bounceevent: DataFrame) -> DataFrame:
     )
 
 
-def _regex_full_match_ignoring_case(pattern: F.Column) -> F.Column:
-    return F.concat(F.lit("(?i)\\A(?:"), pattern, F.lit(")\\z"))
+# A pattern that must end in "@" and a plain domain, and has nothing that could make this end optional.
+DOMAIN_PATTERN = r"^(?!.*(?:\||\(\?|\\Q)).*@((?:[A-Za-z0-9-]|\\[.-])+)\$?$"
 
 
-# Regular-expression bans are rules, few next to the addresses they test. Up to
-# this many distinct patterns are grouped into chunks, and each chunk's literal
-# alternation is compiled once per task; beyond it every pattern is tested by a
-# theta join.
-MAX_COMBINED_PATTERNS = 50_000
-PATTERNS_PER_ALTERNATION = 500
+def _folded(text: Column) -> Column:
+    """Equal for texts that differ in case only; upper case first, as some letters share only that."""
+    return F.lower(F.upper(text))
 
 
-def _pattern_chunks(regex_bans: DataFrame) -> list[list[str]] | None:
-    """Distinct ban patterns, sorted and cut into chunks, or None above the bound."""
-    patterns = regex_bans.select("ban_email").distinct().limit(MAX_COMBINED_PATTERNS + 1).collect()
-    if len(patterns) > MAX_COMBINED_PATTERNS:
-        return None
-    texts = sorted(r["ban_email"] for r in patterns)
-    return [texts[i:i + PATTERNS_PER_ALTERNATION] for i in range(0, len(texts), PATTERNS_PER_ALTERNATION)]
+def _pattern_hits(addresses: DataFrame, bans: DataFrame) -> DataFrame:
+    """``(address_id, ban_id, ban_list)`` for every regular expression that an address matches as a whole.
 
-
-def _alternation(texts: list[str]) -> str:
-    """One pattern matching a whole address, any case, when any of ``texts`` does."""
-    return "(?i)\\A(?:" + "|".join(f"(?:{p})" for p in texts) + ")\\z"
-
-
-def _regex_matches(addresses: DataFrame, regex: DataFrame) -> DataFrame:
-    """``(address_id, ban_id, ban_list)`` for every regular-expression ban an address matches.
-
-    Each address is tested once against every chunk's alternation and keeps
-    the numbers of the chunks it matches; those meet only their own chunk's
-    distinct patterns (an equi-join on the chunk number), which are tested
-    one by one, and the matched patterns meet their bans on the pattern text.
+    Most patterns ban a domain: they meet only the addresses of that domain.
+    What a pattern looks like decides, not how many there are; patterns of any
+    other form have to be tested against every address.
     """
-    chunks = _pattern_chunks(regex)
-    if chunks is None:
-        return addresses.join(regex, F.expr("email RLIKE pattern")).select("address_id", "ban_id", "ban_list")
-    if not chunks:
-        return regex.select(F.lit(None).cast("bigint").alias("address_id"), "ban_id", "ban_list").where(F.lit(False))
-    spark = regex.sparkSession
-    chunk_of = spark.createDataFrame(
-        [(text, number) for number, texts in enumerate(chunks) for text in texts], "ban_email string, chunk int"
-    )
-    hit_chunks = F.filter(
-        F.array(*[F.when(F.col("email").rlike(_alternation(texts)), F.lit(number)) for number, texts in enumerate(chunks)]),
-        lambda c: c.isNotNull(),
+    matches = F.expr("email RLIKE pattern")
+    rules = bans.select(
+        "ban_id", "ban_list",
+        F.concat(F.lit("(?iu)\\A(?:"), "ban_email", F.lit(")\\z")).alias("pattern"),
+        _folded(F.replace(F.regexp_extract("ban_email", DOMAIN_PATTERN, 1), F.lit("\\"), F.lit(""))).alias("domain"),
     )
-    tested = addresses.select("address_id", "email", F.explode(hit_chunks).alias("chunk"))
-    patterns = regex.select("ban_email", "pattern").distinct().join(chunk_of, "ban_email")
-    matched = tested.join(patterns, "chunk").where(F.expr("email RLIKE pattern")).select("address_id", "ban_email")
-    return matched.join(regex, "ban_email").select("address_id", "ban_id", "ban_list")
+    by_domain = addresses.withColumn("domain", _folded(F.substring_index("email", "@", -1)))
+    hits = by_domain.join(rules.where("domain != ''"), "domain").where(matches)
+    others = addresses.join(rules.where("domain = ''"), matches)
+    columns = ["address_id", "email", "ban_id", "ban_list"]
+    return hits.select(*columns).unionByName(others.select(*columns))
 
 
 def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataFrame) -> DataFrame:
@@ -92,46 +68,20 @@ def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataF
     A ban applies when it is site-wide (NULL list_id) or names the membership's
     list. A ban e-mail starting with ``^`` is a regular expression matching the
     whole address, ignoring case; any other must equal the address ignoring case.
-
-    Literal bans are equi-joins on the lower-cased e-mail (and the list for
-    list bans), so every joined row is a result row. Regular expressions
-    cannot be indexed: every address is tested once against the patterns
-    combined into a few alternations, and only the chunks it matches are
-    searched for the bans it matches. Patterns are tested per address, not per
-    membership.
+    Bans meet addresses first, and only the addresses they hit meet memberships.
     """
-    members = membership.where(F.col("address_id").isNotNull()).select(
-        F.col("id").alias("membership_id"), "list_id", "address_id"
+    addresses = address.where(F.col("email").isNotNull()).select(F.col("id").alias("address_id"), "email")
+    bans = ban.select(F.col("id").alias("ban_id"), F.col("email").alias("ban_email"), F.col("list_id").alias("ban_list"))
+    is_pattern = F.startswith("ban_email", F.lit("^"))
+    equal = addresses.withColumn("folded", F.lower("email")).join(
+        bans.where(~is_pattern).withColumn("folded", F.lower("ban_email")), "folded"
     )
-    addresses = address.where(F.col("email").isNotNull()).select(
-        F.col("id").alias("address_id"), "email", F.lower("email").alias("folded")
-    )
-    is_regex = F.col("email").startswith("^")
-    literal = ban.where(~is_regex).select(
-        F.col("id").alias("ban_id"), F.lower("email").alias("folded"), F.col("list_id").alias("ban_list")
-    )
-    regex = ban.where(is_regex).select(
-        F.col("id").alias("ban_id"),
-        F.col("email").alias("ban_email"),
-        _regex_full_match_ignoring_case(F.col("email")).alias("pattern"),
-        F.col("list_id").alias("ban_list"),
-    )
-    member_emails = members.join(addresses, "address_id")
-    site_literal = member_emails.join(literal.where(F.col("ban_list").isNull()).drop("ban_list"), "folded")
-    list_literal = member_emails.join(
-        literal.where(F.col("ban_list").isNotNull()).withColumnRenamed("ban_list", "list_id"),
-        ["folded", "list_id"],
-    )
-    regex_members = members.join(_regex_matches(addresses, regex), "address_id").where(
-        F.col("ban_list").isNull() | (F.col("ban_list") == F.col("list_id"))
-    ).join(addresses.select("address_id", "email"), "address_id")
-    cols = ["membership_id", "ban_id", "list_id", "email"]
-    return (
-        site_literal.select(*cols)
-        .unionByName(list_literal.select(*cols))
-        .unionByName(regex_members.select(*cols))
-        .distinct()
+    hits = equal.select("address_id", "email", "ban_id", "ban_list").unionByName(
+        _pattern_hits(addresses, bans.where(is_pattern))
     )
+    members = membership.select(F.col("id").alias("membership_id"), "list_id", "address_id")
+    applies = F.col("ban_list").isNull() | (F.col("ban_list") == F.col("list_id"))
+    return members.join(hits, "address_id").where(applies).select("membership_id", "ban_id", "list_id", "email").distinct()
 
 
 def bounce_events_by_recipient_domain(bounceevent: DataFrame) -> DataFrame:

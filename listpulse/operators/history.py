@@ -22,8 +22,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listpulse.functions.timefns import ntz
-
 SAMPLE_KEY = ("snapshot_ts", "metric", "series")
 HEALTH_METRICS = ("exporter_up", "scrape_duration_seconds")
 
@@ -76,6 +74,20 @@ def metric_grid(
     )
 
 
+def numbered_values(h: DataFrame, metric: str, series_filter=None) -> DataFrame:
+    """Stored rows of ``metric`` at healthy instants, with ``n``, the number of their instant from 1.
+
+    A series without a row at some instant was 0 there. Windows over ranges of
+    ``n`` see such gaps, so they need no row for each series and instant.
+    """
+    cond = F.col("metric") == metric
+    if series_filter is not None:
+        cond = cond & series_filter
+    # One row per scrape, whatever the size of the data.
+    numbers = healthy_instants(h).select("snapshot_ts", F.row_number().over(Window.orderBy("snapshot_ts")).alias("n"))
+    return h.where(cond).groupBy(*SAMPLE_KEY).agg(F.max("value").alias("value")).join(numbers, "snapshot_ts")
+
+
 def history_dedup(history: DataFrame) -> DataFrame:
     """One row per ``(snapshot_ts, metric, series)``: largest value, earliest ``ingested_at``."""
     return history.groupBy(*SAMPLE_KEY).agg(
@@ -203,8 +215,3 @@ def snapshot_series_cardinality(h: DataFrame) -> DataFrame:
 
 def history_retention_cut(as_of: dt.datetime, retention_days: int) -> dt.datetime:
     return as_of - dt.timedelta(days=retention_days)
-
-
-def retained(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Rows whose instant is at or after ``cutoff``; older instants go whole."""
-    return history.where(F.col("snapshot_ts") >= ntz(cutoff))

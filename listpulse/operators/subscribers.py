@@ -12,7 +12,9 @@ step, and no step emits pairs of rows within a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.functions.emails import is_subscriber_email
@@ -47,26 +49,31 @@ def subscriber_lists(membership: DataFrame, address: DataFrame) -> DataFrame:
     return qualifying_memberships(membership, address).distinct()
 
 
-def _filter_kinds(spark: SparkSession, filters: FilterSet) -> DataFrame:
-    """``(filter, kind)``: kind ``all`` for an empty exclusion set, else ``listed``."""
-    sizes = filters.exclusions.groupBy("filter").agg(F.count(F.lit(1)).alias("n_excluded"))
-    return (
-        filters.names_frame(spark)
-        .join(sizes, "filter", "left")
-        .select(
-            "filter",
-            F.when(F.col("n_excluded").isNull(), F.lit("all")).otherwise(F.lit("listed")).alias("kind"),
-        )
-    )
+def _kept_by_filter(membership: DataFrame, address: DataFrame, filters: FilterSet) -> tuple[DataFrame, list[Column]]:
+    """Qualifying memberships, and for each filter whether it keeps one.
 
-
-def _excluders_per_list(filters: FilterSet) -> DataFrame:
-    """``(list_id, excluded_by)``: the filters excluding each list, at most one entry per filter."""
-    return (
+    An empty exclusion set keeps everything; any other drops its lists and a
+    NULL list_id. Each list meets its exclusions once, for any number of filters.
+    """
+    excluders = (
         filters.exclusions.where(F.col("list_id").isNotNull())
         .groupBy("list_id")
         .agg(F.collect_set("filter").alias("excluded_by"))
     )
+    # At most one row for each configured name.
+    excluding = {r["filter"] for r in filters.exclusions.select("filter").distinct().collect()}
+    rows = qualifying_memberships(membership, address).join(excluders, "list_id", "left")
+    dropped = lambda name: F.coalesce(F.array_contains("excluded_by", name), F.lit(False))
+    kept = [
+        F.col("list_id").isNotNull() & ~dropped(name) if name in excluding else F.lit(True) for name in filters.names
+    ]
+    return rows, kept
+
+
+def _row_per_filter(totals: DataFrame, names: Sequence[str], value_type: str) -> DataFrame:
+    """Turn the single row of ``totals``, one column for each filter, into a row for each."""
+    values = [F.struct(F.lit(name).alias("filter"), F.col(f"f{i}").cast(value_type).alias("value")) for i, name in enumerate(names)]
+    return totals.select(F.inline(F.array(*values)))
 
 
 def filtered_member_counts(
@@ -74,77 +81,16 @@ def filtered_member_counts(
 ) -> DataFrame:
     """Per filter, distinct subscriber e-mails on at least one list outside its exclusions.
 
-    Exclusion acts on memberships before de-duplication. With an empty
-    exclusion set a NULL list_id is kept; otherwise it is dropped. Each filter
-    gives one row, 0 included.
-
-    Plan, one scan of each table for any number of filters: an e-mail whose
-    qualifying memberships carry ``n`` non-NULL list ids (repeats included), of
-    which ``h`` are excluded by filter ``f``, counts for ``f`` exactly when
-    ``n > h``. Each membership is tagged with a base tag and with every filter
-    excluding its list (a left join to the per-list exclusion sets, broadcast
-    when small); one aggregation counts non-NULL list ids per (e-mail, tag),
-    with a map-side partial step; a window over each e-mail's at most 1 + F
-    tag rows brings ``n`` beside every ``h``; a last aggregation per tag gives
-
-        value(f) = emails with n > 0 - emails with h(f) = n   (f excludes lists)
-        value(f) = emails                                     (f excludes nothing)
-
-    No step sees more than one e-mail's tag rows at once, so an e-mail or a
-    list holding a third of all memberships is split across tasks up to the
-    final tiny aggregate.
+    Exclusion acts on memberships before de-duplication. Each filter gives one
+    row, 0 included. After the joins the rows are shuffled once, by e-mail,
+    with one flag for each filter that map-side aggregation combines.
     """
-    tagged = (
-        qualifying_memberships(membership, address)
-        .join(_excluders_per_list(filters), "list_id", "left")
-        .select(
-            "email",
-            "list_id",
-            F.explode(
-                F.concat(F.array(F.lit(None).cast("string")), F.coalesce("excluded_by", F.array().cast("array<string>")))
-            ).alias("tag"),
-        )
-    )
-    # The base tag is NULL, so it never collides with a filter name.
-    per_tag = tagged.groupBy("email", "tag").agg(F.count("list_id").alias("n"))
-    by_email = Window.partitionBy("email")
-    with_lists = per_tag.select(
-        "tag", "n", F.max(F.when(F.col("tag").isNull(), F.col("n"))).over(by_email).alias("n_lists")
-    )
-    totals = with_lists.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_emails"),
-        F.count_if(F.col("n") > 0).alias("n_listed"),
-        F.count_if(F.col("n") == F.col("n_lists")).alias("n_dropped"),
-    )
-    # One row per tag and one per configured filter: at most 1 + 2F rows, so a
-    # single window spreads the base counts over them.
-    kinds = _filter_kinds(spark, filters)
-    rows = totals.select("tag", "n_emails", "n_listed", "n_dropped", F.lit(None).cast("string").alias("kind")).unionByName(
-        kinds.select(
-            F.col("filter").alias("tag"),
-            *[F.lit(None).cast("bigint").alias(c) for c in ("n_emails", "n_listed", "n_dropped")],
-            "kind",
-        )
-    )
-    everything = Window.partitionBy()
-    spread = rows.select(
-        "tag", "kind", "n_dropped",
-        F.max(F.when(F.col("tag").isNull(), F.col("n_emails"))).over(everything).alias("base_emails"),
-        F.max(F.when(F.col("tag").isNull(), F.col("n_listed"))).over(everything).alias("base_listed"),
-    )
-    per_filter = spread.where(F.col("tag").isNotNull()).groupBy("tag").agg(
-        F.max("kind").alias("kind"),
-        F.max("n_dropped").alias("n_dropped"),
-        F.max("base_emails").alias("base_emails"),
-        F.max("base_listed").alias("base_listed"),
-    )
-    return per_filter.where(F.col("kind").isNotNull()).select(
-        F.col("tag").alias("filter"),
-        F.when(F.col("kind") == "all", F.coalesce("base_emails", F.lit(0)))
-        .otherwise(F.coalesce("base_listed", F.lit(0)) - F.coalesce("n_dropped", F.lit(0)))
-        .cast("bigint")
-        .alias("value"),
-    )
+    if not filters.names:
+        return spark.createDataFrame([], "filter string, value bigint")
+    rows, kept = _kept_by_filter(membership, address, filters)
+    per_email = rows.groupBy("email").agg(*[F.bool_or(k).alias(f"f{i}") for i, k in enumerate(kept)])
+    totals = per_email.agg(*[F.count_if(f"f{i}").alias(f"f{i}") for i in range(len(kept))])
+    return _row_per_filter(totals, filters.names, "bigint")
 
 
 def approx_filtered_member_counts(
@@ -153,30 +99,15 @@ def approx_filtered_member_counts(
 ) -> DataFrame:
     """Per filter, an estimate of ``filtered_member_counts``; exactly 0 when nothing is kept.
 
-    Each qualifying membership row is tagged with the configured filters that
-    keep it (their number is bounded by the configuration), using the per-list
-    exclusion sets joined once. One HLL sketch per filter absorbs repeated
-    e-mails map-side, so after the join the only shuffle is one small sketch
-    per filter and task; sketches merge by union, whatever the order.
+    One sketch for each filter absorbs repeated e-mails map-side, so after the
+    joins only sketches are shuffled.
     """
-    names = list(filters.names)
-    if not names:
+    if not filters.names:
         return spark.createDataFrame([], "filter string, value double")
-    kinds = _filter_kinds(spark, filters)
-    tagged = (
-        qualifying_memberships(membership, address)
-        .join(_excluders_per_list(filters), "list_id", "left")
-        .select("email", "list_id", "excluded_by", F.explode(F.array(*[F.lit(n) for n in names])).alias("filter"))
-        .join(F.broadcast(kinds), "filter")
-    )
-    kept = tagged.where(
-        (F.col("kind") == "all")
-        | (F.col("list_id").isNotNull() & ~F.coalesce(F.array_contains("excluded_by", F.col("filter")), F.lit(False)))
-    )
-    estimates = kept.groupBy("filter").agg(_distinct_estimate("email", lg_k).alias("estimate"))
-    return kinds.join(estimates, "filter", "left").select(
-        "filter", F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("value")
-    )
+    rows, kept = _kept_by_filter(membership, address, filters)
+    emails = rows.select(*[F.when(k, F.col("email")).alias(f"f{i}") for i, k in enumerate(kept)])
+    totals = emails.agg(*[F.coalesce(_distinct_estimate(f"f{i}", lg_k), F.lit(0)).alias(f"f{i}") for i in range(len(kept))])
+    return _row_per_filter(totals, filters.names, "double")
 
 
 def approx_subscribers_per_list(

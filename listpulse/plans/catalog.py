@@ -123,13 +123,6 @@ FAMILY_POSITION: dict[str, int] = {
 FAMILY_HELP: dict[str, str] = {**{f.name: f.help for f in FAMILIES}, **dict(HEALTH_FAMILIES)}
 
 
-def family(name: str) -> Family:
-    for f in FAMILIES:
-        if f.name == name:
-            return f
-    raise KeyError(name)
-
-
 def _sample(metric: str, labels: dict[str, Column], value: Column, keep: Column | None = None) -> Column:
     s = F.struct(
         F.lit(metric).alias("metric"),

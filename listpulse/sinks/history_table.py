@@ -2,15 +2,19 @@
 
 Layout under the table folder::
 
-    data/snapshot_id=<epoch micros>/run_id=<run>/part-*.parquet
-    commits/part-*.parquet      (snapshot_id, run_id, committed_at)
-
-Appending a snapshot writes its rows into a new run folder, then appends one
-commit row per instant. Readers see, per instant, only the latest committed
-run, so a rerun replaces an instant as a whole, an interrupted write (data
-without a commit) is never seen, and earlier instants are never touched.
-Nothing is deleted; superseded runs can be compacted away by an operator.
-Reads by instant range prune ``snapshot_id`` folders.
+    runs/<run>/part-*               the rows of one append
+    commits/after-<version>/part-*  (snapshot_ts, run_id): instants that appends finished
+    data/<version>/day=<day>/part-* all rows at the time of a rewrite
+    versions/part-*                 (version): rewrites that finished
+
+An append writes its rows, then commits their instants. Readers see, per
+instant, the latest committed run, so a rerun replaces an instant as a whole
+and an interrupted write is never seen. A rewrite gathers the runs into one
+file per day, without superseded runs and expired instants; it counts from the
+moment its version is recorded, and until then readers use the version before.
+Nothing is deleted or changed in place. Readers and appends open only folders
+that a commit or version names, so neither slows down with the table's age if
+it is rewritten regularly. One job at a time may write.
 """
 
 from __future__ import annotations
@@ -18,24 +22,32 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from listpulse.functions.timefns import epoch_micros, ntz, to_datetime, utc_now
+from listpulse.functions.timefns import ntz, to_datetime
+from listpulse.sources.tables import read_if_exists
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_id", T.LongType(), False),
-        T.StructField("run_id", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
-    ]
-)
 
+def _next_number() -> int:
+    return time.time_ns() // 1000
 
-def _micros(value: dt.datetime) -> int:
-    delta = to_datetime(value) - dt.datetime(1970, 1, 1)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """The newest finished rewrite, 0 before the first."""
+    versions = read_if_exists(spark, f"{path.rstrip('/')}/versions")
+    return versions.agg(F.max("version")).first()[0] if versions is not None else 0
+
+
+def write_run(rows: DataFrame, path: str, run_id: int) -> None:
+    """Write the rows of a run; nobody sees them before ``commit_run``."""
+    rows.withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{path.rstrip('/')}/runs/{run_id}")
+
+
+def commit_run(spark: SparkSession, path: str, run_id: int) -> None:
+    base = path.rstrip("/")
+    instants = spark.read.parquet(f"{base}/runs/{run_id}").select("snapshot_ts", "run_id").distinct()
+    instants.write.mode("append").parquet(f"{base}/commits/after-{current_version(spark, base)}")
 
 
 def append_snapshot(snapshot: DataFrame, path: str, run_id: int | None = None) -> int:
@@ -43,111 +55,64 @@ def append_snapshot(snapshot: DataFrame, path: str, run_id: int | None = None) -
 
     ``run_id`` orders runs; by default it is the wall clock in microseconds.
     """
-    spark = snapshot.sparkSession
-    run_id = run_id if run_id is not None else time.time_ns() // 1000
-    base = path.rstrip("/")
-    rows = snapshot.select(
-        "snapshot_ts", "metric", "series", "value",
-        epoch_micros(F.col("snapshot_ts")).alias("snapshot_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-    )
-    rows.write.mode("append").partitionBy("snapshot_id", "run_id").parquet(f"{base}/data")
-    # The instants of one snapshot are few (usually one); read them back from
-    # what was written, as a small aggregate.
-    written = (
-        spark.read.parquet(f"{base}/data")
-        .where(F.col("run_id") == run_id)
-        .select("snapshot_id")
-        .distinct()
-        .select("snapshot_id", F.lit(run_id).cast("bigint").alias("run_id"),
-                ntz(utc_now()).alias("committed_at"))
-    )
-    written.write.mode("append").parquet(f"{base}/commits")
+    run_id = run_id if run_id is not None else _next_number()
+    write_run(snapshot, path, run_id)
+    commit_run(snapshot.sparkSession, path, run_id)
     return run_id
 
 
+def _between(start: dt.datetime | str | None, end: dt.datetime | str | None) -> Column:
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("snapshot_ts") >= ntz(to_datetime(start)))
+    if end is not None:
+        cond = cond & (F.col("snapshot_ts") < ntz(to_datetime(end)))
+    return cond
+
+
 def read_history(
     spark: SparkSession,
     path: str,
     start: dt.datetime | str | None = None,
     end: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Committed snapshots with ``start <= snapshot_ts < end``; the latest run per instant."""
-    base = path.rstrip("/")
-    commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{base}/commits")
-    data = spark.read.parquet(f"{base}/data")
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("snapshot_id") >= F.lit(_micros(start)))
-    if end is not None:
-        cond = cond & (F.col("snapshot_id") < F.lit(_micros(end)))
-    latest = commits.where(cond).groupBy("snapshot_id").agg(F.max("run_id").alias("run_id"))
-    return (
-        data.where(cond)
-        .join(latest, ["snapshot_id", "run_id"], "left_semi")
-        .select("snapshot_ts", "metric", "series", "value")
-    )
-
-
-def write_history_table(history: DataFrame, path: str) -> None:
-    """Write history rows as a table partitioned by calendar day of the instant."""
-    (
-        history.withColumn("snapshot_date", F.to_date("snapshot_ts"))
-        .repartition("snapshot_date")
-        .sortWithinPartitions("snapshot_ts", "metric", "series")
-        .write.mode("errorifexists")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-
-
-_RETENTION = "_retention"
-
-
-def retention_cutoff(spark: SparkSession, path: str) -> dt.datetime | None:
-    """The latest cutoff recorded for the history table at ``path``, if any."""
-    try:
-        markers = spark.read.parquet(f"{path.rstrip('/')}/{_RETENTION}")
-    except Exception:
-        return None
-    return markers.agg(F.max("cutoff").alias("cutoff")).first()["cutoff"]
-
-
-def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """The history table at ``path`` without the instants retired by retention.
-
-    Retired day folders are pruned at the scan; the cutoff day is filtered by row.
+    """Committed rows with ``start <= snapshot_ts < end``, the latest run per instant."""
+    base, version, wanted = path.rstrip("/"), current_version(spark, path), _between(start, end)
+    rewritten = None
+    if version:
+        rewritten = spark.read.parquet(f"{base}/data/{version}").where(wanted)
+        for bound, keep in ((start, F.col("day").__ge__), (end, F.col("day").__le__)):
+            if bound is not None:
+                rewritten = rewritten.where(keep(F.lit(to_datetime(bound).date())))
+        rewritten = rewritten.drop("day")
+    commits = read_if_exists(spark, f"{base}/commits/after-{version}")
+    if commits is None:
+        if rewritten is None:
+            raise ValueError(f"no snapshot history at {path}")
+        return rewritten
+    latest = commits.where(wanted).groupBy("snapshot_ts").agg(F.max("run_id").alias("run_id"))
+    # The runs since the last rewrite, in range.
+    runs = [r["run_id"] for r in latest.select("run_id").distinct().collect()]
+    if not runs:
+        runs = [commits.first()["run_id"]] if rewritten is None else []
+    if not runs:
+        return rewritten
+    appended = spark.read.parquet(*[f"{base}/runs/{run}" for run in runs])
+    appended = appended.join(latest, ["snapshot_ts", "run_id"], "left_semi").drop("run_id")
+    if rewritten is None:
+        return appended
+    return rewritten.join(latest, "snapshot_ts", "left_anti").unionByName(appended)
+
+
+def rewrite_history(spark: SparkSession, path: str, cutoff: dt.datetime | str | None = None) -> int:
+    """Gather the history in one file per day, larger days in several; returns the new version.
+
+    Instants before ``cutoff`` are left out. Values stay as they are, and
+    rewriting again changes nothing.
     """
-    table = spark.read.parquet(path)
-    cutoff = retention_cutoff(spark, path)
-    if cutoff is not None:
-        table = table.where((F.col("snapshot_date") >= F.lit(cutoff.date())) & (F.col("snapshot_ts") >= ntz(cutoff)))
-    return table.drop("snapshot_date")
-
-
-def apply_retention(spark: SparkSession, path: str, cutoff: dt.datetime | str) -> DataFrame:
-    """Retire the instants before ``cutoff`` from the history table at ``path``.
-
-    Records the cutoff in the table's hidden ``_retention`` folder, which every
-    read honours; kept instants stay byte-for-byte as they were, since no data
-    file is rewritten, and nothing is deleted. A later, earlier cutoff never
-    brings retired instants back. Returns the table as readers now see it.
-    """
-    cut = to_datetime(cutoff)
-    marker = spark.createDataFrame(
-        [(cut, utc_now())], "cutoff timestamp_ntz, recorded_at timestamp_ntz"
-    )
-    marker.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{_RETENTION}")
-    return read_history_table(spark, path)
-
-
-def rewrite_retained(spark: SparkSession, path: str, out_path: str, cutoff: dt.datetime | str) -> DataFrame:
-    """Write a compacted copy of the history at ``path`` without instants before ``cutoff``.
-
-    Day folders wholly before the cutoff are pruned at the scan; kept rows are
-    written with their values unchanged, in the same layout, to ``out_path``.
-    """
-    cut = to_datetime(cutoff)
-    kept = read_history_table(spark, path).where(F.col("snapshot_ts") >= ntz(cut))
-    write_history_table(kept, out_path)
-    return read_history_table(spark, out_path)
+    base = path.rstrip("/")
+    version = max(_next_number(), current_version(spark, base) + 1)
+    rows = read_history(spark, base, start=cutoff).withColumn("day", F.to_date("snapshot_ts"))
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{base}/data/{version}")
+    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{base}/versions")
+    return version

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +22,11 @@ from listpulse.sources.schemas import EXPORT_NAMES, TABLE_SCHEMAS
 class TableLoadError(RuntimeError):
     """A table is missing, lacks a declared column, or has an unreadable type."""
 
-    def __init__(self, table: str, reason: str):
+    def __init__(self, table: str, reason: str, absent: bool = False):
         super().__init__(f"table {table!r}: {reason}")
         self.table = table
         self.reason = reason
+        self.absent = absent
 
 
 # Stored type -> declared types it may be read as without loss.
@@ -73,6 +75,21 @@ def conform_to_schema(df: DataFrame, table: str, schema: T.StructType | None = N
 Reader = Callable[[str], DataFrame]
 
 
+def nothing_there(err: Exception) -> bool:
+    """Whether a read failed because its path does not exist, not for any other reason."""
+    return isinstance(err, AnalysisException) and err.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if nothing is there; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if nothing_there(err):
+            return None
+        raise
+
+
 class Tables(Mapping[str, DataFrame]):
     """Lazily opened, schema-checked tables of one list server.
 
@@ -88,13 +105,13 @@ class Tables(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             if table not in self._names:
-                raise TableLoadError(table, "not configured")
+                raise TableLoadError(table, "not configured", absent=True)
             try:
                 raw = self._reader(self._names[table])
             except TableLoadError:
                 raise
             except Exception as err:
-                raise TableLoadError(table, f"cannot be read: {err}") from err
+                raise TableLoadError(table, f"cannot be read: {err}", absent=nothing_there(err)) from err
             self._opened[table] = conform_to_schema(raw, table)
         return self._opened[table]
 
@@ -105,11 +122,13 @@ class Tables(Mapping[str, DataFrame]):
         return len(self._names)
 
     def available(self, table: str) -> bool:
-        """Whether ``table`` can be opened; opens it if so."""
+        """Whether ``table`` exists; one that exists but cannot be read raises its error."""
         try:
             self[table]
-        except TableLoadError:
-            return False
+        except TableLoadError as err:
+            if err.absent:
+                return False
+            raise
         return True
 
     def only(self, tables: Iterable[str]) -> "Tables":

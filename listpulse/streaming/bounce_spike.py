@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listpulse.operators import alerts
 from listpulse.operators.history import distinct_history, healthy_instants
+from listpulse.sources.tables import read_if_exists
 from listpulse.streaming.sources import read_table_stream
 
 SPIKE_METRIC = "bouncing_members_total"
@@ -84,9 +85,8 @@ def read_spike_alerts(spark: SparkSession, out_path: str) -> DataFrame:
     later = Window.orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
     # For every batch, the earliest instant re-evaluated by any later batch.
     superseded_from = cuts.select("batch_id", F.min("from_ts").over(later).alias("superseded_from"))
-    try:
-        fired = spark.read.parquet(f"{out_path}/alerts")
-    except Exception:
+    fired = read_if_exists(spark, f"{out_path}/alerts")
+    if fired is None:
         return spark.createDataFrame([], "snapshot_ts timestamp_ntz, metric string, series string, value double")
     return (
         fired.join(superseded_from, "batch_id")

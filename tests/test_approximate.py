@@ -20,7 +20,7 @@ def test_per_list_estimates_within_five_percent(spark, data_root):
 
 def test_filter_estimates_within_two_percent_and_stable(spark, data_root):
     t = parquet_tables(spark, str(data_root / "sf0.1"))
-    filters = FilterSet.from_mapping(spark, {"all": [], "some": ["announce.lists.harbor.example.org"]})
+    filters = FilterSet.of(spark, {"all": [], "some": ["announce.lists.harbor.example.org"]})
     exact = {r["filter"]: r["value"] for r in
              subscribers.filtered_member_counts(spark, t["membership"], t["address"], filters).collect()}
     runs = [{r["filter"]: r["value"] for r in

@@ -1,4 +1,4 @@
-"""Bans that apply to present members, with regular-expression bans spread over several chunks."""
+"""Bans that apply to present members, literal ones and regular expressions of any form."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from listpulse.operators import bounces
 from rows import table
 
 # Made-up addresses and ban rules.
-ADDRESSES = ["Spam@Evil.com", "ok@good.org", "x1@evil.com", "bob@corp.example", "eve@corp.example", "a@b.c", "ünï@x.de"]
+ADDRESSES = ["Spam@Evil.com", "ok@good.org", "x1@evil.com", "bob@corp.example", "eve@corp.example", "a@b.c", "ünï@x.de", "Üb@x.de", "bb@x.de", "k@Kelvin.de"]
 BANS = [
     (1, "^.*@evil\\.com", None),
     (2, "^bob@.*", "dev"),
@@ -18,6 +18,12 @@ BANS = [
     (6, "^nomatch@.*", None),
     (7, "ok@GOOD.org", None),
     (8, "^.*@evil\\.com", "dev"),
+    (9, "^(a)(b)?@never\\.de", None),
+    (10, "^(b)\\1@x\\.de", None),
+    (11, "^(?P<same>o)k@.*", None),
+    (12, "^(?P<same>e)ve@corp\\.example$", None),
+    (13, "^x1@evil\\.com|ok@good\\.org", "news"),
+    (14, "^.@kelvin\\.de", None),
 ]
 MEMBERS = [(10 + i, lst, i) for i in range(len(ADDRESSES)) for lst in ("dev", "news")]
 
@@ -38,11 +44,10 @@ def _expected():
     return out
 
 
-def test_regex_bans_over_many_chunks_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(bounces, "PATTERNS_PER_ALTERNATION", 2)
+def test_bans_match_brute_force(spark):
     membership = table(spark, "membership", [{"id": m, "list_id": l, "address_id": a, "role": 1} for m, l, a in MEMBERS])
     address = table(spark, "address", [{"id": i, "email": e} for i, e in enumerate(ADDRESSES)])
-    ban = table(spark, "ban", [{"id": b, "email": e, "list_id": l} for b, e, l in BANS])
+    ban = table(spark, "ban", [{"id": b, "email": e.replace("?P<", "?<"), "list_id": l} for b, e, l in BANS])
     got = {tuple(r) for r in bounces.banned_members_present(membership, address, ban).collect()}
     assert got == _expected()
 

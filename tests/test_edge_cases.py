@@ -130,7 +130,7 @@ def _subscriber_tables(spark):
 
 def test_filtered_members_worked_cases(spark):
     membership, address = _subscriber_tables(spark)
-    filters = FilterSet.from_mapping(spark, {
+    filters = FilterSet.of(spark, {
         "none": [], "absent": ["absent"], "allow": ["allow"], "all": ["allow", "news", "dev"]})
     got = dict(collect(subscribers.filtered_member_counts(spark, membership, address, filters), "filter", "value"))
     assert got == {"none": 5, "absent": 4, "allow": 3, "all": 0}
@@ -138,7 +138,7 @@ def test_filtered_members_worked_cases(spark):
 
 def test_approx_filtered_members_exact_on_small_sets(spark):
     membership, address = _subscriber_tables(spark)
-    filters = FilterSet.from_mapping(spark, {
+    filters = FilterSet.of(spark, {
         "none": [], "absent": ["absent"], "allow": ["allow"], "all": ["allow", "news", "dev"]})
     got = dict(collect(subscribers.approx_filtered_member_counts(spark, membership, address, filters),
                        "filter", "value"))
@@ -151,7 +151,7 @@ def test_list_exclusion_impact_matches_filter_drop(spark):
               for r in subscribers.list_exclusion_impact(membership, address).collect()}
     # news: a, c, A; exclusive: A only (a is also on dev, c on allow).
     assert impact == {"news": (3, 1), "dev": (1, 0), "allow": (2, 1)}
-    filters = FilterSet.from_mapping(spark, {"none": [], "no_news": ["news"], "absent": ["absent"]})
+    filters = FilterSet.of(spark, {"none": [], "no_news": ["news"], "absent": ["absent"]})
     got = dict(collect(subscribers.filtered_member_counts(spark, membership, address, filters), "filter", "value"))
     assert got["absent"] - got["no_news"] == impact["news"][1]
 

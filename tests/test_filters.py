@@ -41,3 +41,10 @@ def test_malformed_text_fails_before_reading_tables(spark):
 
     with pytest.raises(FilterConfigError):
         filter_config_report(spark, '{"f": "news"}', Untouchable())
+
+
+def test_mappings_follow_the_same_rules_and_every_fault_is_named():
+    assert parse_filter_config({"a": ("x", "y"), "b": []}) == {"a": ["x", "y"], "b": []}
+    with pytest.raises(FilterConfigError) as found:
+        parse_filter_config({"a": "x", "b": ["ok", 3], "c": ["fine"]})
+    assert "'a'" in str(found.value) and "'b'" in str(found.value) and "'c'" not in str(found.value)

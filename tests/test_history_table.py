@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from listpulse.functions.timefns import epoch_micros
-from listpulse.sinks.history_table import append_snapshot, read_history, rewrite_retained, write_history_table
+from listpulse.sinks.history_table import append_snapshot, read_history, rewrite_history, write_run
 
 SCHEMA = "snapshot_ts timestamp_ntz, metric string, series string, value double"
 
@@ -25,10 +24,8 @@ def test_rerun_replaces_instant_and_keeps_others(spark, scratch):
     t1, t2, t3 = dt.datetime(2026, 11, 30), dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 2)
     append_snapshot(_snap(spark, t1, 1), scratch, run_id=10)
     append_snapshot(_snap(spark, t2, 5), scratch, run_id=11)
-    # An interrupted write: data files of a later run without a commit.
-    (_snap(spark, t2, 99).where(F.col("metric") == "domains_total")
-     .select("*", epoch_micros(F.col("snapshot_ts")).alias("snapshot_id"), F.lit(12).cast("bigint").alias("run_id"))
-     .write.mode("append").partitionBy("snapshot_id", "run_id").parquet(f"{scratch}/data"))
+    # An interrupted write: rows of a later run without a commit.
+    write_run(_snap(spark, t2, 99).where(F.col("metric") == "domains_total"), scratch, 12)
     assert _rows(read_history(spark, scratch)) == _rows(_snap(spark, t1, 1).union(_snap(spark, t2, 5)))
     append_snapshot(_snap(spark, t2, 7), scratch, run_id=13)
     first = _rows(read_history(spark, scratch))
@@ -38,37 +35,49 @@ def test_rerun_replaces_instant_and_keeps_others(spark, scratch):
     assert _rows(read_history(spark, scratch, start=t2, end=t3)) == _rows(_snap(spark, t2, 7))
 
 
-def test_retention_keeps_rows_unchanged(spark, scratch):
+def _daily_rows(spark):
     rows = [(dt.datetime(2026, 10, d, 6), "m", "", 1.0 * d, dt.datetime(2026, 10, d, 7)) for d in range(25, 32)]
-    df = spark.createDataFrame(rows, SCHEMA + ", ingested_at timestamp_ntz")
-    write_history_table(df, f"{scratch}/a")
-    kept = rewrite_retained(spark, f"{scratch}/a", f"{scratch}/b", dt.datetime(2026, 10, 28, 6))
-    assert sorted(tuple(r) for r in kept.collect()) == sorted(r for r in rows if r[0] >= dt.datetime(2026, 10, 28, 6))
+    return rows, spark.createDataFrame(rows, SCHEMA + ", ingested_at timestamp_ntz")
 
 
-def test_retention_marker_hides_old_instants_and_keeps_files(spark, scratch):
-    import os
+def test_rewrite_leaves_expired_instants_out_of_the_files(spark, scratch):
+    rows, history = _daily_rows(spark)
+    append_snapshot(history, scratch)
+    cutoff = dt.datetime(2026, 10, 28, 6)
+    version = rewrite_history(spark, scratch, cutoff)
+    expected = [r for r in rows if r[0] >= cutoff]
+    assert sorted(tuple(r) for r in read_history(spark, scratch).collect()) == expected
+    files = spark.read.parquet(f"{scratch}/data/{version}")
+    assert sorted(tuple(r) for r in files.drop("day").collect()) == expected
+    # One file for each day.
+    assert len(files.inputFiles()) == len(expected)
 
-    from listpulse.sinks.history_table import apply_retention, read_history_table
 
-    rows = [(dt.datetime(2026, 10, d, 6), "m", "", 1.0 * d, dt.datetime(2026, 10, d, 7)) for d in range(25, 32)]
-    df = spark.createDataFrame(rows, SCHEMA + ", ingested_at timestamp_ntz")
-    write_history_table(df, scratch)
-
-    def data_files():
-        out = {}
-        for root, _, files in os.walk(scratch):
-            for f in files:
-                if f.endswith(".parquet") and "_retention" not in root:
-                    p = os.path.join(root, f)
-                    out[p] = open(p, "rb").read()
-        return out
-
-    before = data_files()
-    kept = apply_retention(spark, scratch, dt.datetime(2026, 10, 28, 6))
-    expected = sorted(r for r in rows if r[0] >= dt.datetime(2026, 10, 28, 6))
-    assert sorted(tuple(r) for r in kept.collect()) == expected
-    assert data_files() == before
-    # An earlier cutoff later on does not bring retired instants back.
-    apply_retention(spark, scratch, dt.datetime(2026, 10, 1))
-    assert sorted(tuple(r) for r in read_history_table(spark, scratch).collect()) == expected
+def test_interrupted_rewrite_leaves_the_old_version_in_use(spark, scratch):
+    rows, history = _daily_rows(spark)
+    append_snapshot(history, scratch)
+    first = rewrite_history(spark, scratch)
+    # Files of a newer version that was never recorded.
+    history.limit(1).withColumn("day", F.to_date("snapshot_ts")).write.partitionBy("day").parquet(f"{scratch}/data/{first + 1}")
+    assert sorted(tuple(r) for r in read_history(spark, scratch).collect()) == rows
+
+
+def test_appends_after_a_rewrite_replace_and_add_instants(spark, scratch):
+    t1, t2, t3 = dt.datetime(2026, 11, 30), dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 2)
+    append_snapshot(_snap(spark, t1, 1), scratch)
+    append_snapshot(_snap(spark, t2, 2), scratch)
+    rewrite_history(spark, scratch)
+    append_snapshot(_snap(spark, t2, 7), scratch)
+    append_snapshot(_snap(spark, t3, 3), scratch)
+    expected = _rows(_snap(spark, t1, 1).union(_snap(spark, t2, 7)).union(_snap(spark, t3, 3)))
+    assert _rows(read_history(spark, scratch)) == expected
+    rewrite_history(spark, scratch)
+    assert _rows(read_history(spark, scratch)) == expected
+    assert _rows(read_history(spark, scratch, start=t2, end=t3)) == _rows(_snap(spark, t2, 7))
+
+
+def test_a_read_opens_only_runs_in_range(spark, scratch):
+    append_snapshot(_snap(spark, dt.datetime(2026, 11, 30), 1), scratch, run_id=1)
+    append_snapshot(_snap(spark, dt.datetime(2026, 12, 1), 2), scratch, run_id=2)
+    opened = read_history(spark, scratch, start=dt.datetime(2026, 12, 1)).inputFiles()
+    assert opened and all("/runs/1/" not in file for file in opened)

@@ -49,7 +49,7 @@ def test_filtered_count_matches_brute_force(spark, members, addrs, filters):
         {"id": i, "list_id": lid, "role": role, "address_id": aid} for i, (lid, role, aid) in enumerate(members)])
     address = table(spark, "address", [
         {"id": i + 1, "email": e, "verified_on": dt.datetime(2026, 1, 1) if v else None} for i, (e, v) in enumerate(addrs)])
-    fs = FilterSet.from_mapping(spark, filters)
+    fs = FilterSet.of(spark, filters)
     got = {r["filter"]: r["value"] for r in subscribers.filtered_member_counts(spark, membership, address, fs).collect()}
     assert got == _brute_filtered(members, addrs, filters)
     # Excluding more never counts more.

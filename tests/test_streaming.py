@@ -98,3 +98,25 @@ def test_spike_alert_withdrawn_by_late_rows(spark, scratch):
     expected = alerts.bounce_spike(history.distinct_history(first.unionByName(late)))
     assert _same(got, expected)
     assert got.where(F.col("value") == 10.0).count() == 0
+
+
+def _history_rows(spark, days, value=1.0):
+    newest = dt.datetime(2026, 11, 30)
+    rows = [(newest - dt.timedelta(days=d), "m", "", value, newest) for d in days]
+    return spark.createDataFrame(rows, "snapshot_ts timestamp_ntz, metric string, series string, value double, ingested_at timestamp_ntz")
+
+
+def test_history_rows_count_however_late(spark, scratch):
+    for days in ([0], [5, 7, 400], [400, 0]):
+        _history_rows(spark, days).write.mode("append").parquet(f"{scratch}/landing")
+        run_to_completion(start_history_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"))
+    assert read_ingested_history(spark, f"{scratch}/out").count() == 4
+    assert spark.read.parquet(f"{scratch}/out").count() == 4
+
+
+def test_stream_ignores_a_sibling_folder(spark, data_root, scratch):
+    events = parquet_tables(spark, str(data_root / "sf0.001"))["bounceevent"]
+    events.limit(1).write.parquet(f"{scratch}/events")
+    events.limit(5).write.parquet(f"{scratch}/events_old")
+    run_to_completion(start_bounce_events_total(spark, f"{scratch}/events", f"{scratch}/out", f"{scratch}/cp"))
+    assert read_bounce_events_total(spark, f"{scratch}/out").agg(F.sum("value")).first()[0] == 1
