@@ -160,29 +160,17 @@ def sample_groups(texts: DataFrame) -> DataFrame:
     return stored(members.join(agreement, "member").select("key", "member", "agreement"), "near-duplicate-members")
 
 
-def centre_pairs(groups: DataFrame, components: DataFrame | None, centres: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The next centre ``(key, b)`` of each group, and the pairs ``(a, b)`` of it with members not yet connected to it.
+def next_centres(groups: DataFrame, centres: DataFrame | None, links: DataFrame | None) -> DataFrame:
+    """``(key, b)``: in each group the member of highest agreement that no earlier centre is linked to."""
+    if centres is not None:
+        linked = centres.join(links, "b").select("key", F.col("a").alias("member"))
+        reached = linked.unionByName(centres.withColumnRenamed("b", "member")).distinct()
+        groups = groups.join(reached, ["key", "member"], "left_anti")
+    return groups.groupBy("key").agg(F.max_by("member", F.struct("agreement", -F.col("member"))).alias("b"))
 
-    The next centre is the member of highest agreement among those that no
-    earlier centre of the group is connected to.
-    """
-    if components is None:
-        placed = groups.withColumn("component", F.col("member"))
-        open_members = placed
-    else:
-        known = components.select(F.col("node").alias("member"), "component")
-        placed = groups.join(known, "member", "left").withColumn("component", F.coalesce("component", "member"))
-        placed = stored(placed, "near-duplicate-placed")
-        reached = centres.join(known, F.col("b") == F.col("member"), "left").select("key", F.coalesce("component", "b").alias("component"))
-        open_members = placed.join(reached.distinct(), ["key", "component"], "left_anti")
-    best = F.max_by(F.struct("member", "component"), F.struct("agreement", -F.col("member"))).alias("best")
-    chosen = open_members.groupBy("key").agg(best).select("key", F.col("best.member").alias("b"), F.col("best.component").alias("own"))
-    pairs = placed.join(chosen, "key").where("component != own").select(F.col("member").alias("a"), "b").distinct()
-    return pairs, chosen.select("key", "b")
-
-
-def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """Links ``(a, b)`` between near-duplicate texts, each named by its document, and their components."""
+
+def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Links ``(a, b)`` between near-duplicate texts, each named by its document."""
     groups = sample_groups(distinct)
     # Only texts with company travel again; of rows that share an id, the same one as everywhere. The ids
     # grow with the corpus, so they are never broadcast.
@@ -191,16 +179,15 @@ def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> tu
     own = stored(own, "near-duplicate-texts")
     first = own.select(F.col("member").alias("a"), F.col("text").alias("text_a"))
     second = own.select(F.col("member").alias("b"), F.col("text").alias("text_b"))
-    links = components = centres = None
+    links = centres = None
     for _ in range(rounds):
-        pairs, chosen = centre_pairs(groups, components, centres)
-        chosen = stored(chosen, "near-duplicate-centres")
+        chosen = stored(next_centres(groups, centres, links), "near-duplicate-centres")
+        pairs = groups.join(chosen, "key").where("member != b").select(F.col("member").alias("a"), "b").distinct()
         compared = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
         found = stored(compared.mapInArrow(_link_batches, "a long, b long"), "near-duplicate-links")
         links = found if links is None else links.unionByName(found)
         centres = chosen if centres is None else centres.unionByName(chosen)
-        components = connected_components(links, "a", "b")
-    return links, components
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -223,7 +210,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min_by("samples", "doc_id").alias("samples"), F.min("doc_id").alias("doc_id")
     )
     distinct = stored(equal, "distinct-texts")
-    links, components = text_links(distinct, rows)
+    links = text_links(distinct, rows)
+    components = connected_components(links, "a", "b")
     ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     counts = ends.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count(F.lit(1)).alias("n_links"))
     classes = (
