@@ -48,6 +48,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return parquet_tables(spark, tables_dir)
 
 
+def _scraped_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """What a scrape of an export counts; filters, aliases and messages are reported from the history."""
+    return _tables(spark, tables_dir).only(SERVER_TABLES)
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.distinct_history(_tables(spark, tables_dir)["scrape_history"])
 
@@ -154,13 +159,13 @@ def gauge_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A guarded scrape at the export instant, written as a table; its sample rows."""
-    run = snapshot.run_scrape(spark, _tables(spark, tables_dir), EXPORT_AS_OF)
+    run = snapshot.run_scrape(spark, _scraped_tables(spark, tables_dir), EXPORT_AS_OF)
     return run.samples
 
 
 def scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scrape with its health family: exporter_up 1, or the finished families then 0."""
-    run = snapshot.run_scrape(spark, _tables(spark, tables_dir), EXPORT_AS_OF)
+    run = snapshot.run_scrape(spark, _scraped_tables(spark, tables_dir), EXPORT_AS_OF)
     if not run.up:
         log.error("scrape reported down after %s: %s", run.failed_family, run.error)
     return run.samples
@@ -168,7 +173,7 @@ def scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A one-shot dump: scrape, write the exposition text, return its TYPE and sample lines."""
-    run = snapshot.run_scrape(spark, _tables(spark, tables_dir), EXPORT_AS_OF)
+    run = snapshot.run_scrape(spark, _scraped_tables(spark, tables_dir), EXPORT_AS_OF)
     exposition.write_exposition(run.rows, work_path(spark, "metrics-text"), DEFAULT_PREFIX)
     return exposition.rendered_lines(run.samples, DEFAULT_PREFIX)
 
