@@ -6,7 +6,8 @@
 ``scrape`` writes the snapshot table to ``<out>/snapshot`` and the exposition
 text to ``<out>/metrics``; ``history`` appends the snapshot to a history table.
 ``--filters`` takes the named-filter configuration text (a JSON object of name
-to excluded list ids). ``--jdbc-url`` reads a live database instead of files.
+to excluded list ids). ``--jdbc-url`` reads a live database instead of files,
+with the password from the environment variable ``LISTPULSE_DB_PASSWORD``.
 Without ``--as-of`` the scrape measures the current UTC time.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 
 from listpulse.functions.timefns import to_datetime, utc_now
@@ -22,9 +24,11 @@ from listpulse.plans.exposition import write_exposition
 from listpulse.plans.snapshot import run_scrape
 from listpulse.session import build_session
 from listpulse.sinks.history_table import append_snapshot
-from listpulse.sources.jdbc import jdbc_tables
+from listpulse.sources.jdbc import RangeSplit, jdbc_tables
 from listpulse.sources.tables import parquet_tables
 
+PASSWORD_VARIABLE = "LISTPULSE_DB_PASSWORD"
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="listpulse", description=__doc__.splitlines()[0])
@@ -32,7 +36,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder of <table>.parquet exports")
     parser.add_argument("--jdbc-url", help="JDBC URL of the list server's database")
     parser.add_argument("--jdbc-user", default=None)
-    parser.add_argument("--jdbc-password", default=None)
+    parser.add_argument(
+        "--jdbc-split", action="append", default=[], metavar="TABLE=COLUMN:LOWER:UPPER:PARTS",
+        help="read a large table in parallel ranges of a numeric column; may be repeated",
+    )
     parser.add_argument("--out", help="output folder for scrape")
     parser.add_argument("--history", help="history table folder")
     parser.add_argument("--as-of", default=None)
@@ -48,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = build_session()
     if args.jdbc_url:
-        props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
-        tables = jdbc_tables(spark, args.jdbc_url, props)
+        props = {k: v for k, v in (("user", args.jdbc_user), ("password", os.environ.get(PASSWORD_VARIABLE))) if v}
+        tables = jdbc_tables(spark, args.jdbc_url, props, dict(map(RangeSplit.parse, args.jdbc_split)))
     elif args.tables:
         tables = parquet_tables(spark, args.tables)
     else:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listpulse.functions.labels import unescaped_label
 from listpulse.operators.filters import FilterSet
 from listpulse.sources.tables import Tables
 
@@ -64,26 +65,19 @@ def snapshot_invariants(snapshot: DataFrame, tables: Tables, filters: FilterSet)
         F.count(F.lit(1)).alias("n"), F.count_distinct("metric", "series").alias("n_distinct")
     )
     checks.append(_check("unique_series", keys, F.col("n") == F.col("n_distinct")))
-    sizes = filters.exclusions.groupBy("filter").agg(F.count(F.lit(1)).alias("n_excluded"))
-    counted = (
-        snapshot.where(F.col("metric") == "filtered_members_total")
-        .select(F.regexp_extract("series", r'^filter="(.*)"$', 1).alias("filter"), "value")
+    counted = snapshot.where(F.col("metric") == "filtered_members_total").select(
+        unescaped_label(F.regexp_extract("series", r'(?s)^filter="(.*)"$', 1)).alias("filter"), "value"
     )
-    names = filters.names_frame(spark).join(sizes, "filter", "left")
-    monotone = (
-        counted.join(names, "filter")
-        .agg(
-            F.max(F.when(F.col("n_excluded").isNull(), F.col("value"))).alias("unfiltered"),
-            F.max(F.when(F.col("n_excluded").isNotNull(), F.col("value"))).alias("filtered"),
-        )
-    )
-    checks.append(
-        _check(
-            "filter_monotone",
-            monotone,
-            F.col("unfiltered").isNull() | F.col("filtered").isNull() | (F.col("filtered") <= F.col("unfiltered")),
-        )
+    excluding = filters.exclusions.select("filter", F.lit(True).alias("excludes")).distinct()
+    # Every configured filter needs a count, and none may exceed that of a filter without exclusions.
+    by_filter = filters.names_frame(spark).join(excluding, "filter", "left").join(counted, "filter", "left")
+    monotone = by_filter.agg(
+        F.count_if(F.col("value").isNull()).alias("missing"),
+        F.max(F.when(F.col("excludes").isNull(), F.col("value"))).alias("unfiltered"),
+        F.max(F.when(F.col("excludes"), F.col("value"))).alias("filtered"),
     )
+    within = F.coalesce(F.col("filtered") <= F.col("unfiltered"), F.lit(True))
+    checks.append(_check("filter_monotone", monotone, (F.col("missing") == 0) & within))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

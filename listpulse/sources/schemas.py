@@ -140,6 +140,21 @@ SERVER_TABLES: tuple[str, ...] = (
 # Tables a scrape counts when they are available; exports often leave them out.
 OPTIONAL_COUNTED_TABLES: tuple[str, ...] = ("contentfilter", "acceptablealias", "message")
 
+# The columns that a scrape reads. A live server need not have the others.
+SCRAPE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "mail_domain": (),
+    "mailinglist": ("id", "list_id", "mail_host", "emergency", "created_at", "last_post_at"),
+    "membership": ("list_id", "role", "address_id", "bounce_score"),
+    "address": ("id", "email", "verified_on"),
+    "mail_user": (),
+    "list_request": ("mailing_list_id", "request_type"),
+    "bounceevent": ("list_id", "processed"),
+    "ban": ("list_id",),
+    "headermatch": ("header",),
+    "pended": ("expiration_date",),
+    "workflowstate": ("step",),
+}
+
 # Physical names in a table export: identical to the logical names.
 EXPORT_NAMES: dict[str, str] = {name: name for name in TABLE_SCHEMAS}
 

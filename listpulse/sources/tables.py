@@ -94,11 +94,21 @@ class Tables(Mapping[str, DataFrame]):
     """Lazily opened, schema-checked tables of one list server.
 
     ``reader`` opens one physical table by its physical name; ``names`` maps the
-    logical names that may be opened to physical names.
+    logical names that may be opened to physical names. ``columns`` limits what
+    a table must have, by logical name, to what the job at hand reads;
+    ``stored_as`` gives, by table, the stored names of columns that differ.
     """
 
-    def __init__(self, reader: Reader, names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        reader: Reader,
+        names: Mapping[str, str] | None = None,
+        columns: Mapping[str, Iterable[str]] | None = None,
+        stored_as: Mapping[str, Mapping[str, str]] | None = None,
+    ):
         self._reader = reader
+        self._columns = dict(columns or {})
+        self._stored_as = dict(stored_as or {})
         self._names = dict(EXPORT_NAMES if names is None else names)
         self._opened: dict[str, DataFrame] = {}
 
@@ -112,9 +122,15 @@ class Tables(Mapping[str, DataFrame]):
                 raise
             except Exception as err:
                 raise TableLoadError(table, f"cannot be read: {err}", absent=nothing_there(err)) from err
-            self._opened[table] = conform_to_schema(raw, table)
+            raw = raw.withColumnsRenamed({stored: name for name, stored in self._stored_as.get(table, {}).items()})
+            self._opened[table] = conform_to_schema(raw, table, self._schema(table))
         return self._opened[table]
 
+    def _schema(self, table: str) -> T.StructType:
+        declared = TABLE_SCHEMAS[table]
+        wanted = set(self._columns.get(table, declared.names))
+        return T.StructType([field for field in declared.fields if field.name in wanted])
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)
 
@@ -134,7 +150,8 @@ class Tables(Mapping[str, DataFrame]):
     def only(self, tables: Iterable[str]) -> "Tables":
         """The same store restricted to ``tables``; others count as missing."""
         keep = set(tables)
-        return Tables(self._reader, {k: v for k, v in self._names.items() if k in keep})
+        names = {k: v for k, v in self._names.items() if k in keep}
+        return Tables(self._reader, names, self._columns, self._stored_as)
 
 
 def parquet_tables(
@@ -149,10 +166,10 @@ def parquet_tables(
     return Tables(read, names)
 
 
-def frame_tables(frames: Mapping[str, DataFrame]) -> Tables:
+def frame_tables(frames: Mapping[str, DataFrame], columns: Mapping[str, Iterable[str]] | None = None) -> Tables:
     """Tables given directly as DataFrames, for instance rows built in memory."""
     frames = dict(frames)
-    return Tables(lambda name: frames[name], {name: name for name in frames})
+    return Tables(lambda name: frames[name], {name: name for name in frames}, columns)
 
 
 def table_row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:

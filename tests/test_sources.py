@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
-from listpulse.sources.tables import TableLoadError, parquet_tables, table_row_counts
+from listpulse.plans.snapshot import run_scrape
+from listpulse.sources.jdbc import RangeSplit, jdbc_options
+from listpulse.sources.schemas import SCRAPE_COLUMNS, TABLE_SCHEMAS
+from listpulse.sources.tables import TableLoadError, Tables, frame_tables, parquet_tables, table_row_counts
 
 
 def test_missing_table_names_it(spark, scratch):
@@ -56,3 +60,45 @@ def test_row_counts_count_every_stored_row(spark, data_root):
     got = {r["table_name"]: r["n_rows"] for r in table_row_counts(tables, ["membership", "ban"]).collect()}
     raw = spark.read.parquet(str(data_root / "sf0.001" / "membership.parquet")).count()
     assert got["membership"] == raw and got["ban"] > 0
+
+
+def _scrape_frames(spark):
+    """Empty tables with just the columns of a scrape; those only counted have one of another name."""
+    fields = {name: [TABLE_SCHEMAS[name][c] for c in columns] for name, columns in SCRAPE_COLUMNS.items()}
+    return {
+        name: spark.createDataFrame([], T.StructType(own or [T.StructField("other", T.StringType())]))
+        for name, own in fields.items()
+    }
+
+
+def test_a_scrape_needs_only_its_own_columns(spark, scratch):
+    run = run_scrape(spark, frame_tables(_scrape_frames(spark), SCRAPE_COLUMNS), "2026-12-01", {"all": []}, scratch)
+    assert run.up and run.error is None
+
+
+def test_an_unreadable_optional_table_reports_the_server_down(spark, scratch):
+    frames = _scrape_frames(spark)
+
+    def read(name):
+        if name == "message":
+            raise PermissionError("permission denied")
+        return frames[name]
+
+    names = {name: name for name in (*frames, "message")}
+    run = run_scrape(spark, Tables(read, names, SCRAPE_COLUMNS), "2026-12-01", None, scratch)
+    rows = {r["metric"]: r["value"] for r in run.samples.collect()}
+    assert not run.up and run.failed_family == "messages_total" and rows["exporter_up"] == 0
+    assert "pending_tokens_expired_total" in rows and "workflow_states_total" not in rows
+
+
+def test_columns_stored_under_other_names(spark):
+    frame = spark.createDataFrame([(3,)], "list int").selectExpr("cast(list as string) AS mailing_list")
+    tables = Tables(lambda name: frame, {"ban": "bans"}, SCRAPE_COLUMNS, {"ban": {"list_id": "mailing_list"}})
+    assert tables["ban"].columns == ["list_id"]
+
+
+def test_database_reads_have_time_limits_and_ranges():
+    name, split = RangeSplit.parse("membership=id:1:900:4")
+    options = jdbc_options("jdbc:postgresql://db/lists", "member", {"user": "reader", "queryTimeout": "5"}, split)
+    assert name == "membership" and options["partitionColumn"] == "id" and options["numPartitions"] == "4"
+    assert options["queryTimeout"] == "5" and int(options["connectTimeout"]) > 0 and int(options["socketTimeout"]) > 0
