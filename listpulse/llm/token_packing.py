@@ -36,53 +36,50 @@ REMEMBERED_WORDS = 800_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
-class WordTokenizer:
-    """Token ids of texts, for a vocabulary that never joins what a space or line break parts.
-
-    Most words of a corpus repeat, so each distinct word is tokenised once. Ids
-    are kept as little-endian bytes, four for each.
-    """
+class WordIds(dict):
+    """Token ids of words, as little-endian bytes, four for each; a new word is tokenised when first asked for."""
 
     # How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on.
     PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
     WRITTEN = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)) - set(PRINTABLE)))}
 
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        # Composed Latin letters have nothing to normalise but case; lowering this one adds a mark.
+        latin = max(word) < "\u0250" and "İ" not in word
+        if latin and word[-1] in ",." and word[:-1].isalpha():
+            # A run of letters and the comma or full stop after it are tokenised apart.
+            ids = self[word[:-1]] + self[word[-1]]
+        elif latin and word.isalpha():
+            lower = word.lower()
+            written = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.WRITTEN)
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Token ids of texts, for a vocabulary that never joins what a space or line break parts.
+
+    Most words of a corpus repeat, so each distinct word is tokenised once.
+    """
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _letters(self, word: str) -> bytes:
-        """Ids of composed Latin letters: there is nothing to normalise but case and nothing to split."""
-        written = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(self.WRITTEN)
-        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(written))
-
-    def _learn(self, words: set[str]) -> None:
-        known, other = self.words, []
-        for word in words:
-            # A run of letters and the comma or full stop after it are tokenised apart.
-            stem, end = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-            if stem.lower().isalpha() and max(stem) < "\u0250":
-                if stem not in known:
-                    known[stem] = self._letters(stem)
-                if end:
-                    known[word] = known[stem] + self._letters(end)
-            else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        self.words = WordIds(self.tokenizer)
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
-        new = set(words).difference(self.words)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+            self.words = WordIds(self.tokenizer)
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def _piece_batches(path: str, size: int):
