@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
+from corpus_text import prose
 
-WORDS = [a + b for a in "ba ce di fo gu ly mar nep".split() for b in "ton rak sil vem dor pix wen".split()]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept_id long, secrets string, row string, spans int"
 
 
-def prose(seed: int, n_words: int = 80) -> str:
-    words = random.Random(seed).choices(WORDS, k=n_words)
-    return " ".join(w if i % 9 else f"{w}.\n" for i, w in enumerate(words, 1))
-
-
 @pytest.fixture(scope="session")
 def docs_of(spark):
     def build(texts, langs=None):

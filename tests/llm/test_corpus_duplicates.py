@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import pytest
-from conftest import prose
+from corpus_text import prose
 
 from listpulse.llm import decontamination, near_duplicates, repeated_passages, text_arrays
 

@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from conftest import prose
+from corpus_text import prose
 
 from listpulse.llm import page_text, token_packing
 
