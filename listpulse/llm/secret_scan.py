@@ -51,9 +51,17 @@ BASE_RULES = (
     # Matches are whole runs, so asking for 32 characters here only skips the short runs sooner.
     Rule("hex", r"[0-9a-f]{32,}", min_length=32),
 )
+# A key block up to its closing line. Without one, up to the last of the header and base64 lines that follow. Line
+# breaks may be written out, as in JSON. Possessive and atomic groups keep long texts off Java's stack.
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?>[\s\S]*?-----)END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\n\\]*+"
+    r"|[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=\s*+$|[\x20\t\r]*+\n|\\[nr])))*+)"
+)
 # Published formats of credentials that carry a fixed marker.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _KEY_BLOCK),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
