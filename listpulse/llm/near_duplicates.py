@@ -10,6 +10,12 @@ Texts with equal samples meet in a group. A group never forms all its pairs:
 its members are compared with its centre, the one that most others agree with,
 then with a centre of those that are still apart, and likewise within the finer
 groups that agree in several samples.
+
+Many texts that fill in one template share samples, yet few of them are links,
+and centres settle little. Texts of groups that stay apart meet again by their
+rarest shingles. Two texts at the least similarity cannot differ in all of
+these (prefix filtering, Chaudhuri et al., 2006), so no link among them is lost.
+
 An alignment of the shingles within a band decides which pairs are links;
 connected links make a class.
 """
@@ -21,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +43,8 @@ SAMPLES = 16
 GROUPINGS = (1, 2, 4)
 # Centres that each group gets in turn, the later ones from what no earlier one reached.
 ROUNDS = 3
+# Shingles are counted by their first bits. Any counts give a right result; good ones give few pairs.
+COUNT_BITS = 20
 
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 _LAST = ~np.uint64(0)
@@ -94,6 +103,45 @@ def _sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _places(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for part in slices([len(t) for t in texts]):
+            counts += np.bincount(_places(labelled_shingles(texts[part])[0]), minlength=len(counts))
+    at = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["place", "n"])
+
+
+def rarest_shingles(values: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, rank, shingle)`` of the rarest shingles of each text, as many as a similar text may lack, and one more."""
+    lengths = np.diff(bounds)
+    text_of = np.repeat(np.arange(len(lengths)), lengths)
+    ordered = values[np.lexsort((values, counts[_places(values)], text_of))]
+    rank = np.arange(len(values)) - np.repeat(bounds[:-1], lengths)
+    rare = rank <= lengths[text_of] * (1 - MIN_SIMILARITY) + 1e-6
+    return text_of[rare], rank[rare], ordered[rare]
+
+
+def _rare_batches(counts: Broadcast):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for part in slices([len(t) for t in texts]):
+                values, bounds = labelled_shingles(texts[part])
+                text, rank, shingle = rarest_shingles(values, bounds, counts.value)
+                own = batch.select(["member", "component"]).take(pa.array(text + part.start))
+                size = np.diff(bounds)[text].astype(np.int32)
+                columns = [*own.columns, pa.array(shingle.view(np.int64)), pa.array(rank.astype(np.int32)), pa.array(size)]
+                yield pa.RecordBatch.from_arrays(columns, ["member", "component", "shingle", "rank", "size"])
+
+    return find
+
+
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
     """Aligned shingles as a share of all, 0 if it must stay below ``MIN_SIMILARITY``.
 
@@ -169,8 +217,43 @@ def next_centres(groups: DataFrame, centres: DataFrame | None, links: DataFrame
     return groups.groupBy("key").agg(F.max_by("member", F.struct("agreement", -F.col("member"))).alias("b"))
 
 
+def unsettled_texts(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``(member, component)``: texts of groups that links leave apart, where two members may never have met."""
+    components = connected_components(links, "a", "b")
+    placed = groups.join(components, F.col("member") == F.col("node"), "left").select(
+        "key", "member", F.coalesce("component", "member").alias("component")
+    )
+    placed = stored(placed, "near-duplicate-components")
+    # In a group of three, the centres meet everyone.
+    apart = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return placed.join(apart.where("n > 3 AND lo < hi").select("key"), "key", "left_semi").select("member", "component").distinct()
+
+
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """``(a, b)``: all pairs of ``(member, component, text)`` that may be links between components."""
+    spark = texts.sparkSession
+    found = texts.select("text").mapInArrow(_count_batches, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    schema = "member long, component long, shingle long, rank int, size int"
+    rare = stored(texts.mapInArrow(_rare_batches(spark.sparkContext.broadcast(counts)), schema), "rare-shingles")
+    # Of two similar texts, the shorter one shares a shingle among still fewer.
+    needed = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    short = rare.where(F.col("rank") <= F.col("size") * (1 - needed) + 1e-6)
+    one, other = rare.alias("one"), short.alias("other")
+    spare = lambda side: F.col(f"{side}.size") - (F.col("one.size") + F.col("other.size")) * (needed / 2) + 1e-6
+    may_link = (
+        (F.col("one.shingle") == F.col("other.shingle"))
+        & (F.col("one.component") != F.col("other.component"))
+        & (F.struct("other.size", "other.member") < F.struct("one.size", "one.member"))
+        & (F.col("one.rank") <= spare("one"))
+        & (F.col("other.rank") <= spare("other"))
+    )
+    return one.join(other, may_link).select(F.col("one.member").alias("a"), F.col("other.member").alias("b")).distinct()
+
+
 def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Links ``(a, b)`` between near-duplicate texts, each named by its document."""
+    """Links ``(a, b)`` that connect all near-duplicate texts, each named by its document."""
     groups = sample_groups(distinct)
     # Only texts with company travel again; of rows that share an id, the same one as everywhere. The ids
     # grow with the corpus, so they are never broadcast.
@@ -179,24 +262,28 @@ def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> Da
     own = stored(own, "near-duplicate-texts")
     first = own.select(F.col("member").alias("a"), F.col("text").alias("text_a"))
     second = own.select(F.col("member").alias("b"), F.col("text").alias("text_b"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+        return stored(compared.mapInArrow(_link_batches, "a long, b long"), "near-duplicate-links")
+
     links = centres = None
     for _ in range(rounds):
         chosen = stored(next_centres(groups, centres, links), "near-duplicate-centres")
         pairs = groups.join(chosen, "key").where("member != b").select(F.col("member").alias("a"), "b").distinct()
-        compared = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-        found = stored(compared.mapInArrow(_link_batches, "a long, b long"), "near-duplicate-links")
+        found = linked(pairs)
         links = found if links is None else links.unionByName(found)
         centres = chosen if centres is None else centres.unionByName(chosen)
-    return links
+    unsettled = stored(unsettled_texts(groups, links).join(own, "member").select("member", "component", "text"), "unsettled-texts")
+    return links.unionByName(linked(rare_pairs(unsettled)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, class_id, n_links)`` for every distinct non-null ``doc_id``.
+    """``(doc_id, class_id)`` for every distinct non-null ``doc_id``.
 
     ``class_id`` is the least id of a document's class. Documents share a class
     if their texts are equal, or connected through texts that align in 0.8 of
-    their 5-word shingles. ``n_links`` counts the links of the document's text
-    to other texts. A null text counts as empty; texts of fewer than five words
+    their 5-word shingles. A null text counts as empty; texts of fewer than five words
     have only equal ones for company. Of rows that share an id, one with the
     least digest stands for all.
     """
@@ -212,15 +299,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = stored(equal, "distinct-texts")
     links = text_links(distinct, rows)
     components = connected_components(links, "a", "b")
-    ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    counts = ends.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count(F.lit(1)).alias("n_links"))
     classes = (
         distinct.select("digest", F.col("doc_id").alias("first_id"))
         .join(components, F.col("first_id") == F.col("node"), "left")
-        .join(counts, F.col("first_id") == F.col("linked"), "left")
-        .select("digest", F.coalesce("component", "first_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("digest", F.coalesce("component", "first_id").alias("class_id"))
     )
-    return by_id.join(classes, "digest").select("doc_id", "class_id", "n_links")
+    return by_id.join(classes, "digest").select("doc_id", "class_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -48,6 +48,25 @@ def test_classes_match_brute_force(docs_of):
     assert found == dict(enumerate(label))
 
 
+def test_links_within_one_template(docs_of):
+    template = prose(1, 400).split()
+
+    def filled(first: int, second: int) -> str:
+        parts = (prose(1000 + first, 24).split(), prose(5000 + second, 24).split())
+        return " ".join([*template[:200], *parts[0], *template[200:], *parts[1]])
+
+    # Texts of one pair share one filling; nearly all others lie just under the least similarity.
+    texts = [filled(i // 2, i) for i in range(240)]
+    sets = [shingle_set(t) for t in texts]
+    alike = [(a, b) for b in range(240) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert 120 <= len(alike) < 140
+    label = list(range(240))
+    for a, b in alike * 9:
+        label[a] = label[b] = min(label[a], label[b])
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs_of(texts)).collect()}
+    assert found == dict(enumerate(label))
+
+
 def test_similarity_needs_the_order():
     values = np.random.default_rng(1).integers(0, 2**63, 200, np.uint64)
     assert near_duplicates.similarity(values, values) == 1
