@@ -26,6 +26,12 @@ def test_template_lines_go(spark):
     assert page_text.extract_text(pages).count() == len(rows) and page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_that_only_hold_a_furniture_word_keep_their_text():
+    article = '<article><h2 id="search">Search</h2><section id="social-history">History</section><p class="ad">Buy</p></article>'
+    assert page_text.main_text(article) == "Search History"
+    assert page_text.main_text('<div class="layout has-sidebar"><p>Text</p><div class="wide sidebar">Links</div></div>') == "Text"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
