@@ -62,11 +62,11 @@ def escape_label_value(c: Column | str) -> Column:
 
 
 def unescaped_label(c: Column | str) -> Column:
-    """The value that ``escape_label_value`` was given."""
-    kept = F.lit("\0")  # stands for a backslash meanwhile
-    c = F.replace(col_of(c), F.lit("\\\\"), kept)
-    c = F.replace(F.replace(c, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"'))
-    return F.replace(c, kept, F.lit("\\"))
+    """The value that ``escape_label_value`` was given; unknown escapes stay as they are."""
+    # Escaped backslashes come first from the left, so what lies between them holds only the other escapes.
+    parts = F.split(col_of(c), r"\\\\", -1)
+    plain = F.transform(parts, lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"')))
+    return F.array_join(plain, "\\")
 
 
 def series_text(labels: Mapping[str, Column | str] | Sequence[tuple[str, Column | str]]) -> Column:

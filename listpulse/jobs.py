@@ -17,11 +17,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from listpulse.functions.timefns import ntz
 from listpulse.operators import (
     alerts,
+    backfill,
     bounces,
     counts,
     history,
+    incidents,
     lists,
     overlap,
     quality,
@@ -49,7 +52,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _scraped_tables(spark: SparkSession, tables_dir: str) -> Tables:
-    """What a scrape of an export counts; filters, aliases and messages are reported from the history."""
+    """The tables that every export holds; a scrape leaves out the families of missing ones."""
     return _tables(spark, tables_dir).only(SERVER_TABLES)
 
 
@@ -135,10 +138,14 @@ def list_created_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timestamps.list_created_timestamp(_tables(spark, tables_dir)["mailinglist"])
 
 
-# Families whose tables are not exported: what each healthy scrape reported.
-
 def content_filters_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.healthy_family_values(_history(spark, tables_dir), "content_filters_total")
+    """Content-filter rules now, and what each earlier healthy scrape reported."""
+    now = counts.count_rows(_tables(spark, tables_dir)["contentfilter"]).select(ntz(EXPORT_AS_OF).alias("snapshot_ts"), "value")
+    earlier = history.healthy_family_values(_history(spark, tables_dir), "content_filters_total")
+    return now.unionByName(earlier.where(F.col("snapshot_ts") != ntz(EXPORT_AS_OF)))
+
+
+# What each healthy scrape reported.
 
 
 def acceptable_aliases_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def gauge_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A guarded scrape at the export instant, written as a table; its sample rows."""
-    run = snapshot.run_scrape(spark, _scraped_tables(spark, tables_dir), EXPORT_AS_OF)
+    run = snapshot.run_scrape(spark, _tables(spark, tables_dir), EXPORT_AS_OF)
     return run.samples
 
 
@@ -211,6 +218,19 @@ def _deduplicated_history(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def history_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    first_month: dt.date = dt.date(2012, 1, 1),
+    last_month: dt.date = dt.date(2026, 9, 1),
+) -> DataFrame:
+    """Lists, users and addresses at each month's start, added to a snapshot history; read back."""
+    path = work_path(spark, "history-backfill")
+    earlier = backfill.backfilled_history(_tables(spark, tables_dir), backfill.month_starts(first_month, last_month))
+    history_table.add_new_instants(earlier, path)
+    return history_table.read_history(spark, path)
+
+
 def history_downsample_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_downsample_daily(_history(spark, tables_dir))
 
@@ -261,6 +281,11 @@ def alert_bounce_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.bounce_spike(_history(spark, tables_dir))
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The firings of all alerts as incidents with start, end and peak."""
+    return incidents.alert_incidents(_history(spark, tables_dir))
+
+
 def bounce_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.bounce_anomaly_scores(_history(spark, tables_dir))
 

@@ -1,20 +1,12 @@
-"""The snapshot history table.
-
-Layout under the table folder::
-
-    runs/<run>/part-*               the rows of one append
-    commits/after-<version>/part-*  (snapshot_ts, run_id): instants that appends finished
-    data/<version>/day=<day>/part-* all rows at the time of a rewrite
-    versions/part-*                 (version): rewrites that finished
-
-An append writes its rows, then commits their instants. Readers see, per
-instant, the latest committed run, so a rerun replaces an instant as a whole
-and an interrupted write is never seen. A rewrite gathers the runs into one
-file per day, without superseded runs and expired instants; it counts from the
-moment its version is recorded, and until then readers use the version before.
-Nothing is deleted or changed in place. Readers and appends open only folders
-that a commit or version names, so neither slows down with the table's age if
-it is rewritten regularly. One job at a time may write.
+"""The snapshot history: plain Parquet, one folder for each run that wrote to it.
+
+``run=<id>`` holds the rows of one append, ``rewrite=<id>`` all rows as they
+were at a rewrite; both are partitioned by day. Spark leaves a ``_SUCCESS`` file
+in a folder once all of it is written, and readers open only folders that have
+one, so an interrupted write is never seen. The latest run that holds an instant
+decides it as a whole. A rewrite leaves out superseded runs and expired
+instants; readers need nothing older than the latest one. Nothing is changed or
+deleted in place. One job at a time may write.
 """
 
 from __future__ import annotations
@@ -26,47 +18,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.functions.timefns import ntz, to_datetime
-from listpulse.sources.tables import read_if_exists
 
 
-def _next_number() -> int:
-    return time.time_ns() // 1000
+def finished_runs(spark: SparkSession, path: str, kind: str = "run") -> list[int]:
+    """Ids of the completely written folders of one kind, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{kind}=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(mark.getPath().getParent().getName().partition("=")[2]) for mark in marks)
 
 
-def current_version(spark: SparkSession, path: str) -> int:
-    """The newest finished rewrite, 0 before the first."""
-    versions = read_if_exists(spark, f"{path.rstrip('/')}/versions")
-    return versions.agg(F.max("version")).first()[0] if versions is not None else 0
+def _write(rows: DataFrame, path: str, kind: str, run_id: int | None) -> int:
+    """Write one file per day, larger days in several."""
+    spark = rows.sparkSession
+    newest = max([0, *finished_runs(spark, path), *finished_runs(spark, path, "rewrite")])
+    run_id = run_id if run_id is not None else max(time.time_ns() // 1000, newest + 1)
+    by_day = rows.withColumn("day", F.to_date("snapshot_ts")).hint("rebalance", "day")
+    by_day.write.partitionBy("day").parquet(f"{path.rstrip('/')}/{kind}={run_id}")
+    return run_id
 
 
-def write_run(rows: DataFrame, path: str, run_id: int) -> None:
-    """Write the rows of a run; nobody sees them before ``commit_run``."""
-    rows.withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{path.rstrip('/')}/runs/{run_id}")
+def append_snapshot(snapshot: DataFrame, path: str, run_id: int | None = None) -> int:
+    """Add the instants of ``snapshot`` to the history at ``path``, replacing those it holds; returns the run id.
 
+    ``run_id`` orders runs; by default it is the wall clock in microseconds.
+    """
+    return _write(snapshot, path, "run", run_id)
 
-def commit_run(spark: SparkSession, path: str, run_id: int) -> None:
-    base = path.rstrip("/")
-    instants = spark.read.parquet(f"{base}/runs/{run_id}").select("snapshot_ts", "run_id").distinct()
-    instants.write.mode("append").parquet(f"{base}/commits/after-{current_version(spark, base)}")
 
+def add_new_instants(snapshot: DataFrame, path: str) -> int | None:
+    """Add only instants that the history does not hold yet; stored ones stay as they are.
 
-def append_snapshot(snapshot: DataFrame, path: str, run_id: int | None = None) -> int:
-    """Add the instants of ``snapshot`` to the history at ``path``; returns the run id.
-
-    ``run_id`` orders runs; by default it is the wall clock in microseconds.
+    Returns the run id, or None if nothing was new.
     """
-    run_id = run_id if run_id is not None else _next_number()
-    write_run(snapshot, path, run_id)
-    commit_run(snapshot.sparkSession, path, run_id)
-    return run_id
+    spark = snapshot.sparkSession
+    if finished_runs(spark, path) or finished_runs(spark, path, "rewrite"):
+        stored = read_history(spark, path).select("snapshot_ts").distinct()
+        snapshot = snapshot.join(stored, "snapshot_ts", "left_anti")
+    return None if snapshot.isEmpty() else append_snapshot(snapshot, path)
 
 
 def _between(start: dt.datetime | str | None, end: dt.datetime | str | None) -> Column:
+    """The range by instant, and by day so that other days' folders stay closed."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("snapshot_ts") >= ntz(to_datetime(start)))
+        start = to_datetime(start)
+        cond = cond & (F.col("snapshot_ts") >= ntz(start)) & (F.col("day") >= F.lit(start.date()))
     if end is not None:
-        cond = cond & (F.col("snapshot_ts") < ntz(to_datetime(end)))
+        end = to_datetime(end)
+        cond = cond & (F.col("snapshot_ts") < ntz(end)) & (F.col("day") <= F.lit(end.date()))
     return cond
 
 
@@ -76,43 +75,29 @@ def read_history(
     start: dt.datetime | str | None = None,
     end: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Committed rows with ``start <= snapshot_ts < end``, the latest run per instant."""
-    base, version, wanted = path.rstrip("/"), current_version(spark, path), _between(start, end)
-    rewritten = None
-    if version:
-        rewritten = spark.read.parquet(f"{base}/data/{version}").where(wanted)
-        for bound, keep in ((start, F.col("day").__ge__), (end, F.col("day").__le__)):
-            if bound is not None:
-                rewritten = rewritten.where(keep(F.lit(to_datetime(bound).date())))
-        rewritten = rewritten.drop("day")
-    commits = read_if_exists(spark, f"{base}/commits/after-{version}")
-    if commits is None:
-        if rewritten is None:
-            raise ValueError(f"no snapshot history at {path}")
-        return rewritten
-    latest = commits.where(wanted).groupBy("snapshot_ts").agg(F.max("run_id").alias("run_id"))
-    # The runs since the last rewrite, in range.
-    runs = [r["run_id"] for r in latest.select("run_id").distinct().collect()]
-    if not runs:
-        runs = [commits.first()["run_id"]] if rewritten is None else []
-    if not runs:
-        return rewritten
-    appended = spark.read.parquet(*[f"{base}/runs/{run}" for run in runs])
-    appended = appended.join(latest, ["snapshot_ts", "run_id"], "left_semi").drop("run_id")
-    if rewritten is None:
-        return appended
-    return rewritten.join(latest, "snapshot_ts", "left_anti").unionByName(appended)
+    """Rows with ``start <= snapshot_ts < end``, each instant from the latest finished run that holds it."""
+    base = path.rstrip("/")
+    rewrites = finished_runs(spark, base, "rewrite")[-1:]
+    runs = [run for run in finished_runs(spark, base) if not rewrites or run > rewrites[0]]
+    if not rewrites and not runs:
+        raise ValueError(f"no snapshot history at {path}")
+    # Runs may have come with different columns.
+    reader = spark.read.option("mergeSchema", "true")
+    parts = [reader.parquet(f"{base}/rewrite={run}").withColumn("run", F.lit(run)) for run in rewrites]
+    if runs:
+        parts.append(reader.option("basePath", base).parquet(*[f"{base}/run={run}" for run in runs]))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    rows = rows.where(_between(start, end))
+    if rewrites and not runs:
+        return rows.drop("run", "day")
+    latest = rows.groupBy("snapshot_ts").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["snapshot_ts", "run"], "left_semi").drop("run", "day")
 
 
 def rewrite_history(spark: SparkSession, path: str, cutoff: dt.datetime | str | None = None) -> int:
-    """Gather the history in one file per day, larger days in several; returns the new version.
+    """Gather the history in one file per day, larger days in several; returns the id of the rewrite.
 
     Instants before ``cutoff`` are left out. Values stay as they are, and
     rewriting again changes nothing.
     """
-    base = path.rstrip("/")
-    version = max(_next_number(), current_version(spark, base) + 1)
-    rows = read_history(spark, base, start=cutoff).withColumn("day", F.to_date("snapshot_ts"))
-    rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{base}/data/{version}")
-    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{base}/versions")
-    return version
+    return _write(read_history(spark, path, start=cutoff), path, "rewrite", None)
