@@ -22,6 +22,7 @@ from listpulse.operators import (
     alerts,
     backfill,
     bounces,
+    change_points,
     counts,
     history,
     incidents,
@@ -239,6 +240,11 @@ def history_rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_rate_of_change(_history(spark, tables_dir))
 
 
+def series_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting levels of every measured series."""
+    return change_points.series_levels(_history(spark, tables_dir))
+
+
 def history_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_series_gaps(_history(spark, tables_dir))
 
@@ -343,6 +349,11 @@ def unprocessed_bounce_backlog(spark: SparkSession, tables_dir: str) -> DataFram
     return bounces.unprocessed_bounce_backlog(_tables(spark, tables_dir)["bounceevent"])
 
 
+def bounce_reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return bounces.bounce_reporting_delay(t["bounceevent"], t["scrape_history"])
+
+
 def banned_members_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return bounces.banned_members_present(t["membership"], t["address"], t["ban"])

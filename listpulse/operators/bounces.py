@@ -1,11 +1,13 @@
-"""Bounce reports: score distribution, daily events, backlog, bans that apply."""
+"""Bounce reports: score distribution, daily events, backlog, reporting delay, bans that apply."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.labels import ROLE_MEMBER, flag_text, label_text
+from listpulse.functions.timefns import micros_between
+from listpulse.operators.history import scrape_outcomes
 
 
 def bounce_score_histogram(membership: DataFrame) -> DataFrame:
@@ -47,14 +49,17 @@ def _pattern_hits(addresses: DataFrame, bans: DataFrame) -> DataFrame:
 
     Most patterns ban a domain: they meet only the addresses of that domain.
     What a pattern looks like decides, not how many there are; patterns of any
-    other form have to be tested against every address.
+    other form have to be tested against every address. The list server writes
+    named groups in its own way; a pattern that cannot be read matches nothing.
     """
     matches = F.expr("email RLIKE pattern")
+    plain = F.regexp_replace("ban_email", r"\(\?P<\w+>", "(")
     rules = bans.select(
         "ban_id", "ban_list",
-        F.concat(F.lit("(?iu)\\A(?:"), "ban_email", F.lit(")\\z")).alias("pattern"),
+        # Java's own reading; null for a text that is no pattern.
+        F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.concat(F.lit("(?iu)\\A(?:"), plain, F.lit(")\\z"))).alias("pattern"),
         _folded(F.replace(F.regexp_extract("ban_email", DOMAIN_PATTERN, 1), F.lit("\\"), F.lit(""))).alias("domain"),
-    )
+    ).where("pattern IS NOT NULL")
     by_domain = addresses.withColumn("domain", _folded(F.substring_index("email", "@", -1)))
     hits = by_domain.join(rules.where("domain != ''"), "domain").where(matches)
     others = addresses.join(rules.where("domain = ''"), matches)
@@ -97,3 +102,52 @@ def bounce_events_by_recipient_domain(bounceevent: DataFrame) -> DataFrame:
     return bounceevent.groupBy(
         label_text(domain).alias("domain"), flag_text("processed").alias("processed")
     ).agg(F.count(F.lit(1)).alias("n_events"))
+
+
+def _hourly_scrapes(times: DataFrame, h: DataFrame) -> DataFrame:
+    """For every hour with a scrape or one of ``times``: its scrapes, and what comes after it.
+
+    A scrape is ``(at, up, failed_before)``, the last being the number of failed
+    scrapes before it. ``later`` is the first scrape after the hour, ``later_up``
+    the first healthy one. One row for each hour, whatever the number of events.
+    """
+    scrapes = scrape_outcomes(h).withColumnRenamed("snapshot_ts", "at")
+    before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    scrapes = scrapes.withColumn("failed_before", F.coalesce(F.sum((~F.col("up")).cast("bigint")).over(before), F.lit(0)))
+    scrape = F.struct("at", "up", "failed_before")
+    hourly = scrapes.groupBy(F.date_trunc("hour", "at").alias("hour")).agg(
+        F.array_sort(F.collect_list(scrape)).alias("scrapes"),
+        F.min(scrape).alias("first"),
+        F.min(F.when(F.col("up"), scrape)).alias("first_up"),
+    )
+    after = Window.orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = times.select(F.date_trunc("hour", "event_time").alias("hour")).distinct()
+    return hours.join(hourly, "hour", "full_outer").select(
+        "hour", "scrapes", F.min("first").over(after).alias("later"), F.min("first_up").over(after).alias("later_up")
+    )
+
+
+def bounce_reporting_delay(bounceevent: DataFrame, h: DataFrame) -> DataFrame:
+    """``(event_id, list_id, event_time, seen_ts, delay_seconds, missed_scrapes)`` for each bounce event.
+
+    ``seen_ts`` is the first healthy scrape at or after the event, null if there
+    is none yet; ``missed_scrapes`` counts the failed ones up to then. Events meet
+    the scrapes of their own hour in an equal join, so none meets them all.
+    """
+    events = bounceevent.dropDuplicates(["id"]).select(F.col("id").alias("event_id"), "list_id", "event_time")
+    n_failed = scrape_outcomes(h).agg(F.count_if(~F.col("up")).alias("n_failed"))
+    placed = events.withColumn("hour", F.date_trunc("hour", "event_time")).join(_hourly_scrapes(bounceevent, h), "hour", "left")
+    following = F.filter("scrapes", lambda s: s["at"] >= F.col("event_time"))
+    healthy = F.filter(following, lambda s: s["up"])
+    found = placed.select(
+        "event_id", "list_id", "event_time",
+        F.coalesce(F.get(following, F.lit(0)), "later").alias("next"), F.coalesce(F.get(healthy, F.lit(0)), "later_up").alias("seen"),
+    )
+    # A single row.
+    until = F.coalesce("seen.failed_before", "n_failed")
+    return found.join(F.broadcast(n_failed)).select(
+        "event_id", "list_id", "event_time",
+        F.col("seen.at").alias("seen_ts"),
+        (micros_between(F.col("event_time"), F.col("seen.at")) / F.lit(1e6)).alias("delay_seconds"),
+        F.coalesce(until - F.col("next.failed_before"), F.lit(0)).cast("bigint").alias("missed_scrapes"),
+    )

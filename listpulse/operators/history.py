@@ -166,7 +166,7 @@ def history_series_gaps(h: DataFrame) -> DataFrame:
     )
 
 
-def _up_runs(h: DataFrame) -> DataFrame:
+def scrape_outcomes(h: DataFrame) -> DataFrame:
     """``(snapshot_ts, up)`` per instant holding an ``exporter_up`` row; up if any row is 1."""
     return (
         h.where(F.col("metric") == "exporter_up")
@@ -183,7 +183,7 @@ def failed_scrape_intervals(h: DataFrame) -> DataFrame:
     not in that dimension and so neither break nor extend a run.
     """
     w = Window.orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = _up_runs(h).select(
+    runs = scrape_outcomes(h).select(
         "snapshot_ts", "up", F.sum(F.col("up").cast("int")).over(w).alias("healthy_before")
     )
     return (
@@ -201,7 +201,7 @@ def failed_scrape_intervals(h: DataFrame) -> DataFrame:
 def scrape_availability_daily(h: DataFrame) -> DataFrame:
     """Per day with an ``exporter_up`` row: instants, healthy instants and their share."""
     return (
-        _up_runs(h)
+        scrape_outcomes(h)
         .groupBy(F.to_date("snapshot_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_runs"), F.count_if("up").alias("n_up"))
         .select("day", "n_runs", "n_up", (F.col("n_up") / F.col("n_runs")).cast("double").alias("availability"))

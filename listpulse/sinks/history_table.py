@@ -81,11 +81,9 @@ def read_history(
     runs = [run for run in finished_runs(spark, base) if not rewrites or run > rewrites[0]]
     if not rewrites and not runs:
         raise ValueError(f"no snapshot history at {path}")
-    # Runs may have come with different columns.
-    reader = spark.read.option("mergeSchema", "true")
-    parts = [reader.parquet(f"{base}/rewrite={run}").withColumn("run", F.lit(run)) for run in rewrites]
+    parts = [spark.read.parquet(f"{base}/rewrite={run}").withColumn("run", F.lit(run)) for run in rewrites]
     if runs:
-        parts.append(reader.option("basePath", base).parquet(*[f"{base}/run={run}" for run in runs]))
+        parts.append(spark.read.option("basePath", base).parquet(*[f"{base}/run={run}" for run in runs]))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
     rows = rows.where(_between(start, end))
     if rewrites and not runs:

@@ -24,7 +24,11 @@ BANS = [
     (12, "^(?P<same>e)ve@corp\\.example$", None),
     (13, "^x1@evil\\.com|ok@good\\.org", "news"),
     (14, "^.@kelvin\\.de", None),
+    # A text that is no pattern matches nothing, and stops no other ban.
+    (15, "^[a-z", None),
+    (16, "^(?P<first_letter>b).*@x\\.de", None),
 ]
+UNREADABLE = {15}
 MEMBERS = [(10 + i, lst, i) for i in range(len(ADDRESSES)) for lst in ("dev", "news")]
 
 
@@ -33,7 +37,7 @@ def _expected():
     for mid, lst, aid in MEMBERS:
         email = ADDRESSES[aid]
         for bid, rule, ban_list in BANS:
-            if ban_list is not None and ban_list != lst:
+            if bid in UNREADABLE or ban_list is not None and ban_list != lst:
                 continue
             if rule.startswith("^"):
                 hit = re.fullmatch(rule, email, re.IGNORECASE) is not None
@@ -47,7 +51,7 @@ def _expected():
 def test_bans_match_brute_force(spark):
     membership = table(spark, "membership", [{"id": m, "list_id": l, "address_id": a, "role": 1} for m, l, a in MEMBERS])
     address = table(spark, "address", [{"id": i, "email": e} for i, e in enumerate(ADDRESSES)])
-    ban = table(spark, "ban", [{"id": b, "email": e.replace("?P<", "?<"), "list_id": l} for b, e, l in BANS])
+    ban = table(spark, "ban", [{"id": b, "email": e, "list_id": l} for b, e, l in BANS])
     got = {tuple(r) for r in bounces.banned_members_present(membership, address, ban).collect()}
     assert got == _expected()
 
