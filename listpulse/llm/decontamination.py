@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.llm.tables import read_table
-from listpulse.llm.text_arrays import shingles, slices
+from listpulse.llm.text_arrays import shingles, slices, words
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -45,11 +45,17 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.shingles = [], []
+        # Items of fewer words than a shingle are one shingle of their own length.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             values = np.unique(shingles([text], SHINGLE_WORDS)[0])
+            n_words = len(words([text])[0])
             if len(values):
                 self.ids.append(item_id)
                 self.shingles.append(values)
+            elif n_words:
+                self.short[n_words][int(shingles([text], n_words)[0][0])].append(item_id)
+        self.short = {n: dict(found) for n, found in self.short.items()}
         classes: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for i, values in enumerate(self.shingles):
             for minimum in _minima(values, np.array([0]))[:, 0].tolist():
@@ -100,9 +106,16 @@ class ItemIndex:
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, float]]:
         """``(text, item id, containment)`` for the items that the texts contain."""
-        if not self.ids:
-            return
         for part in slices([len(t) for t in texts]):
+            for n_words, known in self.short.items():
+                values, bounds = shingles(texts[part], n_words)
+                at = np.flatnonzero(np.isin(values, np.fromiter(known, np.uint64)))
+                text_of = np.searchsorted(bounds, at, "right") - 1
+                for text, value in sorted(set(zip(text_of.tolist(), values[at].tolist()))):
+                    for item_id in known[value]:
+                        yield part.start + text, item_id, 1.0
+            if not self.ids:
+                continue
             values, bounds = shingles(texts[part], SHINGLE_WORDS)
             if not len(values):
                 continue
@@ -141,9 +154,9 @@ def _leak_batches(index):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, containment)``: items of which a document has 0.8 of the 5-word shingles or more.
 
-    Every whole text is searched. Null texts contain nothing; items without
-    five words are never found. Repeated documents are reported each, equal
-    items once.
+    Every whole text is searched. Null texts contain nothing. Items of fewer
+    than five words must occur word for word; items without a word are never
+    found. Repeated documents are reported each, equal items once.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -237,22 +237,23 @@ def judge(docs: DataFrame, fit: Fit = Fit()) -> DataFrame:
 
     A null text counts as empty and fails the base rules. Null languages and
     sources form groups like any other value. A group below ``fit.min_rows``
-    takes its language's estimate; a language below it has none, so the base
-    rules alone decide there and ``distance`` is null. Repeated rows are judged
-    alike, each in its own row.
+    takes its language's estimate, a language below it that of the whole corpus.
+    ``distance`` is null only if no document passes the base rules. Repeated
+    rows are judged alike, each in its own row.
     """
     counts = stored(text_counts(docs), "text-counts")
     own = features()
-    vectors = counts.select("*", base_failed().alias("base_failed"), *[f.value.alias(f.name) for f in own])
+    vectors = counts.select("*", F.lit("all").alias("corpus"), base_failed().alias("base_failed"), *[f.value.alias(f.name) for f in own])
     sound = vectors.where(~F.col("base_failed"))
     joined = vectors
-    for level, by in enumerate((["lang", "source"], ["lang"])):
-        found = estimates(sound, by, fit).select(
+    everything = replace(fit, min_rows=1)
+    for level, (by, own_fit) in enumerate(((["lang", "source"], fit), (["lang"], fit), (["corpus"], everything))):
+        found = estimates(sound, by, own_fit).select(
             *[F.col(c).alias(f"{c}_{level}") for c in by], F.struct("centre", "inverse").alias(f"estimate_{level}")
         )
         same = [F.col(c).eqNullSafe(F.col(f"{c}_{level}")) for c in by]
         joined = joined.join(found, same, "left")
-    estimate = F.coalesce("estimate_0", "estimate_1")
+    estimate = F.coalesce("estimate_0", "estimate_1", "estimate_2")
     p = range(len(own))
     away = [F.col(f.name) - estimate["centre"][i] for i, f in enumerate(own)]
     squared = sum((away[i] * away[j] * estimate["inverse"][i * len(own) + j] for i in p for j in p), F.lit(0.0))

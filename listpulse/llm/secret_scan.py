@@ -54,8 +54,8 @@ BASE_RULES = (
 # A key block up to its closing line. Without one, up to the last of the header and base64 lines that follow. Line
 # breaks may be written out, as in JSON. Possessive and atomic groups keep long texts off Java's stack.
 _KEY_BLOCK = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    r"(?:(?>[\s\S]*?-----)END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?>[\s\S]*?-----)END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\n\\]*+"
     r"|[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=\s*+$|[\x20\t\r]*+\n|\\[nr])))*+)"
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,19 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+# Marks and spaces beyond ASCII, and letters of scripts that write no spaces between words.
+_WIDE_MARKS = r"\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb\u00bf\u1680\u2000-\u206f\u3000-\u3004\u3008-\u3020\u30fb\ufe10-\ufe6f\uff01-\uff0f\uff1a-\uff20\ufeff"
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_APART = re.compile(f"[{_WIDE_MARKS}]|([{_UNSPACED}])")
+
+
+def set_apart(text: str) -> str:
+    """Put spaces in place of marks beyond ASCII, and around each letter of a script without spaces."""
+    if text.isascii() or not _APART.search(text):
+        return text
+    return _APART.sub(lambda found: f" {found[1]} " if found[1] else " ", text)
+
+
 # Letters and digits, and every byte of a character beyond ASCII.
 _IN_WORD = np.array([chr(b).isalnum() if b < 0x80 else True for b in range(256)])
 # Weights of the bytes of a word by their place; longer words use them again.
@@ -45,8 +59,9 @@ def words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of all texts, and where each text's words begin and end.
 
     Words are runs of letters and digits; what lies between them does not matter.
+    Scripts without spaces have words of one letter.
     """
-    own = [text.lower().encode("utf-8", "replace") for text in texts]
+    own = [set_apart(text).lower().encode("utf-8", "replace") for text in texts]
     data = np.frombuffer(b" ".join([*own, b""]), np.uint8)
     bounds = np.cumsum([0, *(len(text) + 1 for text in own)])
     inside = _IN_WORD[data]

@@ -55,7 +55,6 @@ class Training:
     """Bounds of the models. Rules and scores always cover every URL."""
 
     max_urls: int = 20_000  # labelled URLs per verdict, drawn by hash
-    max_grams: int = 200_000  # most frequent character sequences kept per verdict
     order: int = 5  # characters of context at most
     held_out: int = 5  # one in so many labelled URLs sets the threshold
 
@@ -151,10 +150,11 @@ def train(labelled: DataFrame, training: Training = Training()) -> tuple[dict[st
     held_out = F.pmod(F.crc32(F.col("url_text").cast("binary")), F.lit(training.held_out)) == 0
     counts = sample.where(~held_out).mapInArrow(_gram_batches(training.order), "verdict string, gram string, n long")
     counts = counts.groupBy("verdict", "gram").agg(F.sum("n").alias("n"))
-    grams = {
-        v: {r["gram"]: r["n"] for r in counts.where(F.col("verdict") == v).orderBy(F.desc("n"), "gram").limit(training.max_grams).collect()}
-        for v in verdicts
-    }
+    # The number of URLs bounds that of their sequences.
+    found = counts.toArrow()
+    grams: dict[str, dict[str, int]] = {v: {} for v in verdicts}
+    for verdict, gram, n in zip(*(found.column(c).to_pylist() for c in ("verdict", "gram", "n"))):
+        grams[verdict][gram] = n
     if not all(grams.values()):
         return None
     scorer = UrlScorer(*(MarkovModel(grams[v], training.order) for v in verdicts))
@@ -194,14 +194,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = SITE_RULES, trainin
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages``.
 
     ``rule`` and its verdict are those of the longest fitting rule. Elsewhere
-    ``rule`` is null and the models decide; an absent URL, or any URL while
+    ``rule`` is null and the models decide on the whole URL; an absent one, or any URL while
     rules decide too few to train both models, scores 0 against threshold 0
     and is allowed. Repeated rows are judged each.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url_text"))
     site, verdict = fitting_rule(rules)
-    judged = urls.select("*", site.alias("rule"), verdict.alias("verdict"), F.concat("host", "path").alias("url_text"))
+    judged = urls.select("*", site.alias("rule"), verdict.alias("verdict"))
     trained = train(judged.where(F.col("verdict").isNotNull()), training)
     if trained is None:
         scored, threshold = judged.withColumn("score", F.lit(0.0)), 0.0

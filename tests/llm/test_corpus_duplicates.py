@@ -138,6 +138,17 @@ def test_leaks_match_exact_containment(spark, docs_of, monkeypatch):
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_short_items_and_other_scripts(spark, docs_of):
+    poem = "床前明月光疑是地上霜举头望明月低头思故乡白日依山尽黄河入海流欲穷千里目更上一层楼"
+    items = [(1, "Why three words"), (2, poem), (3, "It’s the “last” one — or so they said"), (4, "?!"), (5, "明月")]
+    texts = [
+        f"{prose(1)} why three, words {prose(2)}", "why three other words", f"前言{poem}。后记", "It's the \"last\" one\u00a0- or so they said",
+        "the last one", "明 日 月",
+    ]
+    found = decontamination.find_leaks(docs_of(texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (2, 2), (2, 5), (3, 3)]
+
+
 def test_leaks_of_odd_documents(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, prose(3, 20))], "item_id long, text string")
     assert decontamination.drop_leaks(odd_docs, benchmark).count() == odd_docs.count() - 1
