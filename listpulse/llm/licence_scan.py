@@ -1,24 +1,31 @@
 """Recognise known licence texts by the digest of their canonical form.
 
 Texts are compared after removing what copies of one licence differ in: case,
-punctuation, line breaks, copyright lines and equivalent spellings. Equal
-canonical texts have equal digests, so one hash join finds them however many
-texts are known. A document is looked up as a whole, and each of its lines is
-looked up too, since works often state their licence in a line of its own.
+punctuation, line breaks, lines that name a holder and equivalent spellings.
+Equal canonical texts have equal digests, so one hash join finds them however
+many texts are known. A document is looked up as a whole; its paragraphs and
+lines are looked up too, since works often state their licence in a notice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listpulse.llm.licence_texts import KNOWN_TEXTS
+from listpulse.llm.licence_texts import KNOWN_DIGESTS, KNOWN_TEXTS
 from listpulse.llm.tables import read_table, whole_text
 
-# Lines that only name the holder of the rights.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)|all rights reserved)[^\n]*$"
+# Lines that only name the holder of the rights: a year, a sign, a blank to fill in or a name follows. A line of the
+# licence itself may start with the same word after re-wrapping ("copyright notice and this permission notice").
+HOLDER_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:"
+    r"(?i:copyright)[ \t]*(?:\([cC]\)|©|[0-9<\[{]|(?i:by)\b)[^\n]*"
+    r"|(?:\([cC]\)|©)[ \t]*(?:[0-9<\[{]|(?i:copyright)\b)[^\n]*"
+    r"|(?:Copyright|COPYRIGHT)(?! and\b)(?: (?!(?i:licen[cs]e|notice|holder|owner|law))(?:\p{Lu}[^\s]*|and|of))+[ \t]*"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*)$"
+)
 # (written, canonical), in lower case and without punctuation.
 EQUIVALENT_SPELLINGS = (
     ("licence", "license"),
@@ -32,49 +39,52 @@ EQUIVALENT_SPELLINGS = (
 )
 
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line that has letters or digits left."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    for written, canonical in EQUIVALENT_SPELLINGS:
-        plain = F.replace(plain, F.lit(written), F.lit(canonical))
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+def canonical(text: Column) -> Column:
+    """A text without case, punctuation and holders, with its line breaks."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), HOLDER_LINE, ""))
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
 
 
-def digest(canonical: Column) -> Column:
-    return F.sha2(canonical, 256)
+def digest(plain: Column) -> Column:
+    """The digest of a canonical text or a part of one, wherever its lines break."""
+    plain = F.trim(F.regexp_replace(plain, r"\s+", " "))
+    for written, usual in EQUIVALENT_SPELLINGS:
+        plain = F.replace(plain, F.lit(written), F.lit(usual))
+    return F.sha2(plain, 256)
 
 
-def known_digests(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(known_digest, licence)`` of the known texts, one row for each canonical text."""
+def known_digests(spark: SparkSession, texts: Sequence[tuple[str, str]], digests: Mapping[str, str]) -> DataFrame:
+    """``(known_digest, known)``: the licence of each canonical text, given as a text or by its digest."""
     table = spark.createDataFrame(list(texts), "licence string, text string")
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
-    return table.groupBy(digest(whole).alias("known_digest")).agg(F.min("licence").alias("licence"))
+    table = table.select("licence", digest(canonical(F.col("text"))).alias("known_digest"))
+    listed = spark.createDataFrame([(licence, value) for value, licence in digests.items()], table.schema)
+    return table.unionByName(listed).groupBy("known_digest").agg(F.min("licence").alias("known"))
 
 
-def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
+def find_licences(
+    docs: DataFrame, texts: Sequence[tuple[str, str]] = KNOWN_TEXTS, digests: Mapping[str, str] = KNOWN_DIGESTS
+) -> DataFrame:
     """``(doc_id, text_sha256, licence, stated)`` for every row of ``docs``.
 
     ``text_sha256`` is the digest of the canonical text; ``licence`` is set if
     the whole text is a known one; ``stated`` lists the licences that single
-    lines name. Null texts count as empty: they have the digest of the empty
-    text and no licence. Rows with equal ids share what their lines state.
+    paragraphs or lines name. Null texts count as empty: they have the digest of
+    the empty text and no licence. Repeated rows all stay.
     """
-    known = known_digests(docs.sparkSession, texts)
-    lines = docs.select("doc_id", canonical_lines(whole_text()).alias("lines"))
-    whole = lines.select("doc_id", digest(F.array_join("lines", " ")).alias("text_sha256"))
-    by_line = (
-        lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
-        .select("doc_id", digest(F.col("line")).alias("known_digest"))
-        .join(known, "known_digest")
-        .groupBy(F.col("doc_id").alias("stating_id"))
-        .agg(F.array_sort(F.collect_set("licence")).alias("stated"))
+    plain = docs.select("doc_id", canonical(whole_text()).alias("plain"))
+    parts = F.array_distinct(F.concat(F.split("plain", r"\n\s*\n"), F.split("plain", r"\n")))
+    rows = plain.select("doc_id", digest(F.col("plain")).alias("text_sha256"), F.explode(F.concat(F.array(F.lit(None).cast("string")), parts)).alias("part"))
+    # The null part stands for the text as a whole. The known texts come from the caller's program and are few.
+    looked_up = rows.withColumn("known_digest", F.coalesce(digest(F.col("part")), "text_sha256")).join(
+        F.broadcast(known_digests(docs.sparkSession, texts, digests)), "known_digest", "left"
     )
-    return (
-        whole.join(known, F.col("text_sha256") == F.col("known_digest"), "left")
-        .join(by_line, F.col("doc_id").eqNullSafe(F.col("stating_id")), "left")
-        .select("doc_id", "text_sha256", "licence", F.coalesce("stated", F.array().cast("array<string>")).alias("stated"))
+    # Nearly all parts name nothing and end here, before the rows of a text meet again.
+    found = looked_up.where("part IS NULL OR known IS NOT NULL").groupBy("doc_id", "text_sha256").agg(
+        F.count_if(F.col("part").isNull()).cast("int").alias("copies"),
+        F.max(F.when(F.col("part").isNull(), F.col("known"))).alias("licence"),
+        F.array_sort(F.collect_set(F.when(F.col("part").isNotNull(), F.col("known")))).alias("stated"),
     )
+    return found.select("doc_id", "text_sha256", "licence", "stated", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
