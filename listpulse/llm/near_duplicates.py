@@ -13,17 +13,21 @@ groups that agree in several samples.
 
 Many texts that fill in one template share samples, yet few of them are links,
 and centres settle little. Texts of groups that stay apart meet again by their
-rarest shingles. Two texts at the least similarity cannot differ in all of
-these (prefix filtering, Chaudhuri et al., 2006), so no link among them is lost.
-
-An alignment of the shingles within a band decides which pairs are links;
-connected links make a class.
+rarest shingles. Two texts that share shingles at the least similarity cannot
+differ in all of these (prefix filtering, Chaudhuri et al., 2006), so no such
+pair is lost.
+
+An alignment of the words within a band decides which pairs are links: shared
+shingles in the same order anchor it, and the words between two anchors are
+aligned one by one. A changed word so costs one word, not the five shingles
+around it. Connected links make a class.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +36,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.llm.tables import read_table, stored, whole_text
-from listpulse.llm.text_arrays import mixed, shingles, slices
+from listpulse.llm.text_arrays import mixed, slices, word_groups, words
 from listpulse.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Texts at the least similarity agree in a sample with a chance of about 0.6.
+# Texts that share 0.8 of their shingles agree in a sample with a chance of about 0.6. If every tenth word
+# differs they share 0.4 of them, and agree in one of all samples with a chance of about 0.95.
 SAMPLES = 16
 # Neighbouring samples that must agree in a group.
 GROUPINGS = (1, 2, 4)
@@ -52,10 +57,15 @@ _LAST = ~np.uint64(0)
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that are distinct within each text, and the texts' bounds among them."""
-    values, bounds = shingles(texts, SHINGLE_WORDS)
+    return labelled(*words(texts))
+
+
+def labelled(hashes: np.ndarray, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for texts whose words are hashed already."""
+    values, bounds = word_groups(hashes, word_bounds, SHINGLE_WORDS)
     if not len(values):
         return values, bounds
-    text_of = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(bounds))
+    text_of = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
     keys = values ^ mixed(text_of + np.uint64(1))
     ordered = np.sort(keys)
     repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
@@ -142,34 +152,92 @@ def _rare_batches(counts: Broadcast):
     return find
 
 
-def similarity(one: np.ndarray, other: np.ndarray) -> float:
-    """Aligned shingles as a share of all, 0 if it must stay below ``MIN_SIMILARITY``.
+class Wording(NamedTuple):
+    """The hashed words of one text, and its labelled shingles."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+
+def wordings(texts: list[str]) -> Iterator[Wording]:
+    hashes, word_bounds = words(texts)
+    values, bounds = labelled(hashes, word_bounds)
+    for i in range(len(texts)):
+        yield Wording(hashes[word_bounds[i] : word_bounds[i + 1]], values[bounds[i] : bounds[i + 1]])
+
 
-    Both arrays hold distinct values in text order. As many shingles may stay
-    unaligned as the least similarity allows, and no aligned one can be
-    displaced by more than that; the longest rising chain in this band is the
-    alignment.
+def anchors(one: np.ndarray, other: np.ndarray, band: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the longest chain of shared shingles that rises in both texts, none displaced beyond ``band``."""
+    _, at_one, at_other = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+    near = np.abs(at_one - at_other) <= band
+    at_one, at_other = at_one[near], at_other[near]
+    order = np.argsort(at_one)
+    at_one, at_other = at_one[order], at_other[order]
+    if (np.diff(at_other) > 0).all():
+        return at_one, at_other
+    tails: list[int] = []
+    length = np.empty(len(at_other), np.int64)
+    for i, place in enumerate(at_other.tolist()):
+        at = bisect_left(tails, place)
+        tails[at : at + 1] = [place]
+        length[i] = at
+    chain, wanted = [], len(tails) - 1
+    limit = len(one) + len(other)
+    for i in range(len(length) - 1, -1, -1):
+        if length[i] == wanted and at_other[i] < limit:
+            chain.append(i)
+            wanted, limit = wanted - 1, at_other[i]
+    return at_one[chain[::-1]], at_other[chain[::-1]]
+
+
+def common_words(one: list[int], other: list[int]) -> int:
+    """Length of the longest common subsequence; each bit of a number stands for a word of ``one``."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(one)) - 1
+    free = every
+    for word in other:
+        met = free & places.get(word, 0)
+        free = (free + met | free - met) & every
+    return len(one) - free.bit_count()
+
+
+def similarity(one: Wording, other: Wording) -> float:
+    """Aligned words as a share of all, 0 if it must stay below ``MIN_SIMILARITY`` or no shingle is shared.
+
+    As many words may stay unaligned as the least similarity allows, and no
+    shared shingle can be displaced by more than that. Where a phrase repeats at
+    once, the n-th copies meet and a few words around them may count as unaligned.
     """
-    total = len(one) + len(other)
-    if not total:
+    total = len(one.words) + len(other.words)
+    needed = total * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9
+    if min(len(one.words), len(other.words)) < needed:
         return 0.0
-    needed = total * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-    if min(len(one), len(other)) < needed - 1e-9:
+    at_one, at_other = anchors(one.shingles, other.shingles, total - 2 * needed)
+    if not len(at_one):
         return 0.0
-    _, at_one, at_other = np.intersect1d(one, other, assume_unique=True, return_indices=True)
-    near = np.abs(at_one - at_other) <= total - 2 * needed + 1e-9
-    ordered = at_other[near][np.argsort(at_one[near])]
-    if len(ordered) < needed - 1e-9:
+    # An anchor covers its own words up to the next anchor; what is left between the two is a gap.
+    steps = np.diff(at_one, append=len(one.words)), np.diff(at_other, append=len(other.words))
+    covered = np.minimum(SHINGLE_WORDS, np.minimum(*steps))
+    gaps = [(0, at_one[0], 0, at_other[0])]
+    for i in np.flatnonzero(np.minimum(*steps) > SHINGLE_WORDS):
+        start, start_other = at_one[i] + SHINGLE_WORDS, at_other[i] + SHINGLE_WORDS
+        gaps.append((start, at_one[i] + steps[0][i], start_other, at_other[i] + steps[1][i]))
+    aligned = int(covered.sum())
+    if aligned + sum(min(b - a, d - c) for a, b, c, d in gaps) < needed:
+        return 0.0
+    if aligned < needed and shared_at_most(one.words, other.words) < needed:
         return 0.0
-    if (np.diff(ordered) > 0).all():
-        aligned = len(ordered)
-    else:
-        tails: list[int] = []
-        for place in ordered.tolist():
-            i = bisect_left(tails, place)
-            tails[i : i + 1] = [place]
-        aligned = len(tails)
-    return aligned / (total - aligned) if aligned >= needed - 1e-9 else 0.0
+    aligned += sum(common_words(one.words[a:b].tolist(), other.words[c:d].tolist()) for a, b, c, d in gaps)
+    return aligned / (total - aligned) if aligned >= needed else 0.0
+
+
+def shared_at_most(one: np.ndarray, other: np.ndarray) -> int:
+    """Words on both sides in any order, repeats included."""
+    _, codes = np.unique(np.concatenate((one, other)), return_inverse=True)
+    counts = [np.bincount(side, minlength=codes.max() + 1) for side in (codes[: len(one)], codes[len(one) :])]
+    return int(np.minimum(*counts).sum())
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +246,10 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         a, b, texts = (batch.column(c).to_pylist() for c in ("a", "b", "text_a"))
         links = []
         for part in slices([len(t) for t in texts]):
-            values, bounds = labelled_shingles(texts[part])
-            for i, row in enumerate(range(part.start, part.stop)):
+            for row, wording in enumerate(wordings(texts[part]), part.start):
                 if b[row] != centre_id:
-                    centre_id, centre = b[row], labelled_shingles([batch.column("text_b")[row].as_py()])[0]
-                if similarity(values[bounds[i] : bounds[i + 1]], centre):
+                    centre_id, centre = b[row], next(wordings([batch.column("text_b")[row].as_py()]))
+                if similarity(wording, centre):
                     links.append(row)
         yield batch.select(["a", "b"]).take(pa.array(links, pa.int64()))
 
@@ -283,8 +350,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``class_id`` is the least id of a document's class. Documents share a class
     if their texts are equal, or connected through texts that align in 0.8 of
-    their 5-word shingles. A null text counts as empty; texts of fewer than five words
-    have only equal ones for company. Of rows that share an id, one with the
+    their words and share a run of five. Pairs that share 0.8 of their 5-word shingles are
+    found however many others fill in the same template; pairs changed in more places are found
+    by their samples and the centres of their groups. A null text counts as empty; texts of
+    fewer than five words have only equal ones for company. Of rows that share an id, one with the
     least digest stands for all.
     """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

@@ -79,10 +79,14 @@ def words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingles(texts: Sequence[str], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size`` neighbouring words of each text, and the texts' bounds among them."""
-    hashes, bounds = words(texts)
+    return word_groups(*words(texts), size)
+
+
+def word_groups(hashes: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of texts whose words are hashed already."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     if not counts.any():
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     joined = hashes[: len(hashes) - size + 1].copy()
     for i in range(1, size):
         joined = joined * _MIX + hashes[i : len(hashes) - size + 1 + i]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import difflib
 import hashlib
 import random
 import re
+import string
+import zlib
 
 import numpy as np
 import pytest
@@ -33,18 +36,31 @@ def test_shingles_ignore_case_and_marks():
 
 # --- near duplicates ----------------------------------------------------------
 
+def aligned_share(one: list[str], other: list[str]) -> float:
+    """Words in the longest common subsequence as a share of all, by the plain table."""
+    row = [0] * (len(other) + 1)
+    for word in one:
+        above = row[:]
+        for i, candidate in enumerate(other, 1):
+            row[i] = above[i - 1] + 1 if word == candidate else max(above[i], row[i - 1])
+    return row[-1] / max(len(one) + len(other) - row[-1], 1)
+
+
 def test_classes_match_brute_force(docs_of):
     base = [prose(i, 160) for i in range(6)]
-    texts = [edited(base[i % 6], i, i % 7) for i in range(60)] + base + ["few words", "few words", "few words more"]
+    texts = [edited(base[i % 6], i, i % 7 * 2) for i in range(60)] + base + ["few words", "few words", "few words more"]
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs_of(texts)).collect()}
-    sets = [shingle_set(t) for t in texts]
+    split = [re.findall(r"\w+", text) for text in texts]
+    links = [
+        (a, b)
+        for a in range(len(texts))
+        for b in range(a)
+        if texts[a] == texts[b] or (shingle_set(texts[a]) & shingle_set(texts[b]) and aligned_share(split[a], split[b]) >= 0.8)
+    ]
     label = list(range(len(texts)))
     for _ in texts:
-        for a in range(len(texts)):
-            for b in range(a):
-                shared = len(sets[a] & sets[b])
-                if texts[a] == texts[b] or sets[a] and shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     assert found == dict(enumerate(label))
 
 
@@ -52,27 +68,60 @@ def test_links_within_one_template(docs_of):
     template = prose(1, 400).split()
 
     def filled(first: int, second: int) -> str:
-        parts = (prose(1000 + first, 24).split(), prose(5000 + second, 24).split())
+        parts = [f"one{first}x{i}" for i in range(26)], [f"two{second}x{i}" for i in range(26)]
         return " ".join([*template[:200], *parts[0], *template[200:], *parts[1]])
 
-    # Texts of one pair share one filling; nearly all others lie just under the least similarity.
+    # Texts of one pair share one filling; all others lie just under the least similarity.
     texts = [filled(i // 2, i) for i in range(240)]
-    sets = [shingle_set(t) for t in texts]
-    alike = [(a, b) for b in range(240) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
-    assert 120 <= len(alike) < 140
-    label = list(range(240))
-    for a, b in alike * 9:
-        label[a] = label[b] = min(label[a], label[b])
+    assert aligned_share(texts[0].split(), texts[1].split()) > 0.8 > aligned_share(texts[0].split(), texts[2].split()) > 0.79
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs_of(texts)).collect()}
-    assert found == dict(enumerate(label))
+    assert found == {i: i - i % 2 for i in range(240)}
+
+
+def test_near_copies_of_a_corpus_share_a_class(spark, data_root):
+    """Pairs are found by comparing the words of all texts, without shingles."""
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").collect()
+    split = [re.findall(r"\w+", r["text"].lower()) for r in rows]
+    # Words in common cannot outnumber those in common by their checksums.
+    counts = np.array([np.bincount([zlib.crc32(w.encode()) % 512 for w in words], minlength=512) for words in split])
+    sizes = counts.sum(axis=1)
+    alike = []
+    for i in range(len(rows)):
+        most = 2 * np.minimum(counts[i], counts[i + 1 :]).sum(axis=1) / np.maximum(sizes[i] + sizes[i + 1 :], 1)
+        for j in np.flatnonzero(most >= 0.9) + i + 1:
+            if difflib.SequenceMatcher(None, split[i], split[j], autojunk=False).ratio() >= 0.9:
+                alike.append(classes[rows[i]["doc_id"]] == classes[rows[j]["doc_id"]])
+    assert len(alike) > 50 and sum(alike) >= 0.9 * len(alike)
 
 
 def test_similarity_needs_the_order():
-    values = np.random.default_rng(1).integers(0, 2**63, 200, np.uint64)
-    assert near_duplicates.similarity(values, values) == 1
-    assert near_duplicates.similarity(values, np.concatenate((values[100:], values[:100]))) == 0
-    assert near_duplicates.similarity(values, values[20:]) == pytest.approx(0.9)
-    assert near_duplicates.similarity(values[:0], values[:0]) == 0
+    def wording(places) -> near_duplicates.Wording:
+        return next(near_duplicates.wordings([" ".join(f"w{i}" for i in places)]))
+
+    whole = wording(range(200))
+    assert near_duplicates.similarity(whole, whole) == 1
+    assert near_duplicates.similarity(whole, wording([*range(100, 200), *range(100)])) == 0
+    assert near_duplicates.similarity(whole, wording(range(20, 200))) == pytest.approx(0.9)
+    # Every tenth word differs.
+    assert near_duplicates.similarity(whole, wording([i if i % 10 else i + 1000 for i in range(200)])) == pytest.approx(180 / 220)
+    assert near_duplicates.similarity(wording([]), wording([])) == 0
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_similarity_matches_the_plain_table(seed):
+    """Short texts of few different words, so that words repeat; phrases seldom do."""
+    rng = random.Random(seed)
+    for _ in range(60):
+        one = rng.choices(string.ascii_lowercase, k=60)
+        other = [w for w in one if rng.random() > 0.05]
+        for _ in range(rng.randrange(4)):
+            other.insert(rng.randrange(len(other)), rng.choice(string.ascii_lowercase))
+        got = near_duplicates.similarity(*near_duplicates.wordings([" ".join(one), " ".join(other)]))
+        share = aligned_share(one, other)
+        assert got <= share + 1e-9
+        assert got >= share - 0.05 or share < 0.85
 
 
 def test_near_duplicates_of_odd_documents(odd_docs):
