@@ -73,7 +73,10 @@ def find_licences(
     """
     plain = docs.select("doc_id", canonical(whole_text()).alias("plain"))
     parts = F.array_distinct(F.concat(F.split("plain", r"\n\s*\n"), F.split("plain", r"\n")))
-    rows = plain.select("doc_id", digest(F.col("plain")).alias("text_sha256"), F.explode(F.concat(F.array(F.lit(None).cast("string")), parts)).alias("part"))
+    # The text's own digest is taken before its parts become rows, not again for each of them.
+    texts_once = plain.select("doc_id", digest(F.col("plain")).alias("text_sha256"), F.concat(F.array(F.lit(None).cast("string")), parts).alias("parts"))
+    # No text is without parts; the outer form spares Spark a filter that would work out the parts a second time.
+    rows = texts_once.select("doc_id", "text_sha256", F.explode_outer("parts").alias("part"))
     # The null part stands for the text as a whole. The known texts come from the caller's program and are few.
     looked_up = rows.withColumn("known_digest", F.coalesce(digest(F.col("part")), "text_sha256")).join(
         F.broadcast(known_digests(docs.sparkSession, texts, digests)), "known_digest", "left"
