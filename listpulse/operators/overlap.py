@@ -18,9 +18,8 @@ that no step pairs up one subscriber's lists row by row in a shuffle:
 3. identical (lists in block i, lists in block j) rows are counted together,
    with map-side partial counts: e-mails sharing the same lists are expanded
    once, and a heavy e-mail's block rows hash to different tasks;
-4. each task expands its weighted rows into list pairs with NumPy in bounded
-   chunks and sums the pairs of each chunk before anything leaves the task;
-5. a last sum per pair, again with map-side partial sums, gives the counts.
+4. the weighted rows are exploded into list pairs and summed per pair, again
+   with map-side partial sums.
 
 ``list_overlap_components`` links two lists sharing at least ``min_shared``
 subscribers and labels every list with the smallest list id of its connected
@@ -30,11 +29,6 @@ have no link, so it is left out before any pairing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +37,9 @@ from listpulse.operators.subscribers import qualifying_memberships
 
 # Number of list blocks; bounds the rows one e-mail produces at the pairing step.
 DEFAULT_BLOCKS = 32
-# List pairs a task expands at once before summing them.
-CHUNK_PAIRS = 1 << 20
 # Shared subscribers that link two lists into one cluster.
 DEFAULT_MIN_SHARED = 25
 
-PAIR_SCHEMA = "list_a string, list_b string, shared bigint"
-
 
 def _lists_per_block(membership: DataFrame, address: DataFrame, n_blocks: int) -> DataFrame:
     """``(email, block, lists)``: an e-mail's distinct non-NULL lists in each block, sorted."""
@@ -83,102 +73,6 @@ def _block_pairs(per_block: DataFrame) -> DataFrame:
     return matched.groupBy("lists_i", "lists_j").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _expand(a: np.ndarray, b: np.ndarray, w: np.ndarray, same: np.ndarray,
-            a_off: np.ndarray, a_len: np.ndarray, b_off: np.ndarray, b_len: np.ndarray):
-    """Codes ``(lo, hi, weight)`` of every list pair of the given rows.
-
-    Row ``r`` pairs ``a[a_off[r]:][:a_len[r]]`` with ``b[b_off[r]:][:b_len[r]]``;
-    a row marked ``same`` pairs its lists with themselves and keeps each
-    unordered pair once.
-    """
-    work = a_len * b_len
-    total = int(work.sum())
-    if total == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    row = np.repeat(np.arange(len(work)), work)
-    start = np.cumsum(work) - work
-    pos = np.arange(total, dtype=np.int64) - start[row]
-    ca = a[a_off[row] + pos // b_len[row]]
-    cb = b[b_off[row] + pos % b_len[row]]
-    keep = np.where(same[row], ca < cb, True)
-    ca, cb, weights = ca[keep], cb[keep], w[row][keep]
-    return np.minimum(ca, cb), np.maximum(ca, cb), weights
-
-
-def _sum_pairs(lo: np.ndarray, hi: np.ndarray, weights: np.ndarray, n_codes: int):
-    key = lo.astype(np.int64) * n_codes + hi
-    order = np.argsort(key, kind="stable")
-    key, weights = key[order], weights[order]
-    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    return key[starts] // n_codes, key[starts] % n_codes, np.add.reduceat(weights, starts)
-
-
-def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Expand weighted block rows into summed list pairs, chunk by chunk."""
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        lists_i = batch.column("lists_i")
-        lists_j = batch.column("lists_j")
-        same = lists_j.is_null().to_numpy(zero_copy_only=False)
-        # A row inside one block pairs lists_i with itself.
-        lists_j = pc.if_else(lists_j.is_null(), lists_i, lists_j)
-        values = pa.concat_arrays([lists_i.flatten(), lists_j.flatten()])
-        # Sorted distinct ids, so that code order is byte order.
-        names = pc.unique(values)
-        names = names.take(pc.sort_indices(names))
-        codes = pc.index_in(values, value_set=names).to_numpy(zero_copy_only=False).astype(np.int64)
-        a_len = pc.list_value_length(lists_i).to_numpy(zero_copy_only=False).astype(np.int64)
-        b_len = pc.list_value_length(lists_j).to_numpy(zero_copy_only=False).astype(np.int64)
-        a_codes, b_codes = codes[: int(a_len.sum())], codes[int(a_len.sum()):]
-        a_off = np.cumsum(a_len) - a_len
-        b_off = np.cumsum(b_len) - b_len
-        weight = batch.column("weight").to_numpy(zero_copy_only=False).astype(np.int64)
-        yield from _pairs_in_chunks(names, a_codes, b_codes, weight, same, a_off, a_len, b_off, b_len)
-
-
-def _pairs_in_chunks(names, a_codes, b_codes, weight, same, a_off, a_len, b_off, b_len):
-    n_codes = len(names)
-    for rows, a_slices in _chunks(a_len * b_len, a_len, b_len):
-        if a_slices is None:
-            lo, hi, w = _expand(a_codes, b_codes, weight[rows], same[rows], a_off[rows], a_len[rows], b_off[rows], b_len[rows])
-        else:
-            # One large row: its lists_i in slices, each paired with all of lists_j.
-            r = rows[0]
-            first, count = a_slices
-            lo, hi, w = _expand(
-                a_codes, b_codes, weight[rows], same[rows],
-                np.array([a_off[r] + first]), np.array([count]), b_off[rows], b_len[rows],
-            )
-        if len(lo) == 0:
-            continue
-        lo, hi, w = _sum_pairs(lo, hi, w, n_codes)
-        yield pa.RecordBatch.from_arrays(
-            [names.take(pa.array(lo)), names.take(pa.array(hi)), pa.array(w, type=pa.int64())],
-            names=["list_a", "list_b", "shared"],
-        )
-
-
-def _chunks(work: np.ndarray, a_len: np.ndarray, b_len: np.ndarray):
-    """Row groups of at most ``CHUNK_PAIRS`` pairs; a larger row comes in slices of its lists_i."""
-    group: list[int] = []
-    size = 0
-    for r, n in enumerate(work.tolist()):
-        if n > CHUNK_PAIRS:
-            step = max(1, CHUNK_PAIRS // max(1, int(b_len[r])))
-            for first in range(0, int(a_len[r]), step):
-                yield np.array([r]), (first, min(step, int(a_len[r]) - first))
-            continue
-        if size + n > CHUNK_PAIRS and group:
-            yield np.array(group), None
-            group, size = [], 0
-        group.append(r)
-        size += n
-    if group:
-        yield np.array(group), None
-
-
 def list_overlap_pairs(membership: DataFrame, address: DataFrame, n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """``(list_a, list_b, shared)``: distinct subscribers on both lists, for pairs sharing any.
 
@@ -187,8 +81,12 @@ def list_overlap_pairs(membership: DataFrame, address: DataFrame, n_blocks: int
     if n_blocks < 1:
         raise ValueError("n_blocks must be at least 1")
     weighted = _block_pairs(_lists_per_block(membership, address, n_blocks))
-    partial = weighted.mapInArrow(_pair_batches, PAIR_SCHEMA)
-    return partial.groupBy("list_a", "list_b").agg(F.sum("shared").cast("bigint").alias("shared"))
+    inside = F.col("lists_j").isNull()
+    one = weighted.select(F.explode("lists_i").alias("one"), F.coalesce("lists_j", "lists_i").alias("others"), inside.alias("inside"), "weight")
+    pairs = one.select("one", F.explode("others").alias("other"), "inside", "weight").where("NOT inside OR one < other")
+    return pairs.groupBy(F.least("one", "other").alias("list_a"), F.greatest("one", "other").alias("list_b")).agg(
+        F.sum("weight").cast("bigint").alias("shared")
+    )
 
 
 def list_overlap_components(

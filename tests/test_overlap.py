@@ -7,7 +7,6 @@ import itertools
 import random
 from collections import defaultdict
 
-import pyarrow as pa
 import pytest
 
 from listpulse.operators import components, overlap
@@ -75,26 +74,13 @@ def test_pairs_of_nothing(spark):
     assert got.collect() == []
 
 
-def test_large_rows_are_expanded_in_slices(monkeypatch):
-    """A row above the chunk size is split without losing or repeating a pair."""
-    monkeypatch.setattr(overlap, "CHUNK_PAIRS", 7)
-    lists_i = [["a", "b", "c", "d", "e"], ["a", "c"], ["q"], ["x", "y", "z"]]
-    lists_j = [None, ["p", "r", "s"], ["r"], ["m", "n", "o", "p"]]
-    batch = pa.RecordBatch.from_arrays(
-        [pa.array(lists_i, pa.list_(pa.string())), pa.array(lists_j, pa.list_(pa.string())), pa.array([2, 1, 3, 1], pa.int64())],
-        names=["lists_i", "lists_j", "weight"],
-    )
-    out = defaultdict(int)
-    for part in overlap._pair_batches(iter([batch])):
-        for a, b, n in zip(*(part.column(i).to_pylist() for i in range(3))):
-            assert a < b
-            out[(a, b)] += n
-    expected = defaultdict(int)
-    for li, lj, w in zip(lists_i, lists_j, [2, 1, 3, 1]):
-        pairs = itertools.combinations(li, 2) if lj is None else itertools.product(li, lj)
-        for a, b in pairs:
-            expected[tuple(sorted((a, b)))] += w
-    assert dict(out) == dict(expected)
+def test_a_subscriber_on_many_lists(spark):
+    """Every pair of 300 lists is found once, without Python workers."""
+    names = [f"l{i:03d}" for i in range(300)]
+    membership, address = _cluster_rows({tuple(names): 2})
+    got = overlap.list_overlap_pairs(table(spark, "membership", membership), table(spark, "address", address))
+    assert {(r["list_a"], r["list_b"], r["shared"]) for r in got.collect()} == {(a, b, 2) for a, b in itertools.combinations(names, 2)}
+    assert "Arrow" not in got._jdf.queryExecution().toString() and "Python" not in got._jdf.queryExecution().toString()
 
 
 def _cluster_rows(groups: dict[tuple[str, ...], int]):
