@@ -10,6 +10,7 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_text import prose
 
@@ -156,6 +157,36 @@ def test_cuts_match_brute_force(docs_of, monkeypatch, bucket_bytes):
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found] == expected
 
 
+def test_a_block_holds_a_bounded_number_of_strings(monkeypatch):
+    """However much text a task gets, and however long a text is, few strings are in memory at once."""
+    monkeypatch.setattr(repeated_passages, "BLOCK_RUNS", 500)
+    monkeypatch.setattr(repeated_passages, "PIECE_BYTES", 1_000)
+    monkeypatch.setattr(text_arrays.slices, "__defaults__", (1_000,))
+    texts = [prose(i, 60).encode() for i in range(60)] + [prose(99, 900).encode()]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    sizes = []
+    blocks = repeated_passages._blocks
+    monkeypatch.setattr(repeated_passages, "_blocks", lambda runs, *rest: sizes.append(len(runs)) or blocks(runs, *rest))
+    list(repeated_passages._send_runs(3, False)(iter([batch])))
+    assert len(sizes) > 3 and max(sizes) < 1_000
+
+
+def test_a_common_short_string_is_spread_over_buckets(docs_of):
+    """Its surroundings differ in every document, so all its phrases differ; passages around it still meet."""
+    line = "all rights are reserved by us and by our heirs"
+    texts = [prose(i, 5) + line + prose(3_000 + i % 900, 12) for i in range(2_000)]
+    docs = docs_of(list(enumerate(texts)))
+    # One task finds the string common, the other does not.
+    split = docs.where("doc_id % 7 > 0").coalesce(1).union(docs.where("doc_id % 7 = 0").coalesce(1))
+    found = repeated_passages.cut_repeats(split).orderBy("doc_id").collect()
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found] == cut_by_hand([t.encode() for t in texts])
+    runs = repeated_passages.phrase_runs([t.encode() for t in texts])
+    order, later = repeated_passages._order(runs, runs["doc"])
+    sent, bucket = repeated_passages._buckets(runs[order[~later]], 50)
+    common = sent["trigger"][sent["n"] == 0]
+    assert len(common) and all(len(set(bucket[sent["trigger"] == t].tolist())) > 40 for t in common)
+
+
 def test_cuts_of_odd_documents(odd_docs):
     found = repeated_passages.cut_repeats(odd_docs)
     assert found.count() == odd_docs.count()
