@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from listpulse.llm.tables import read_table, stored, whole_text
 from listpulse.llm.text_arrays import mixed, slices, word_groups, words
-from listpulse.operators.components import connected_components
+from listpulse.operators.components import by_sorting, connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -270,30 +270,30 @@ def sample_groups(texts: DataFrame) -> DataFrame:
     ]
     members = texts.where(F.size("samples") > 0).select(F.col("doc_id").alias("member"), F.explode(F.array(*keys)).alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "key"), "near-duplicate-groups")
+    members = stored(members.join(by_sorting(sizes), "key"), "near-duplicate-groups")
     agreement = members.groupBy("member").agg(F.sum("size").alias("agreement"))
-    return stored(members.join(agreement, "member").select("key", "member", "agreement"), "near-duplicate-members")
+    return stored(members.join(by_sorting(agreement), "member").select("key", "member", "agreement"), "near-duplicate-members")
 
 
 def next_centres(groups: DataFrame, centres: DataFrame | None, links: DataFrame | None) -> DataFrame:
     """``(key, b)``: in each group the member of highest agreement that no earlier centre is linked to."""
     if centres is not None:
-        linked = centres.join(links, "b").select("key", F.col("a").alias("member"))
+        linked = centres.join(by_sorting(links), "b").select("key", F.col("a").alias("member"))
         reached = linked.unionByName(centres.withColumnRenamed("b", "member")).distinct()
-        groups = groups.join(reached, ["key", "member"], "left_anti")
+        groups = groups.join(by_sorting(reached), ["key", "member"], "left_anti")
     return groups.groupBy("key").agg(F.max_by("member", F.struct("agreement", -F.col("member"))).alias("b"))
 
 
 def unsettled_texts(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``(member, component)``: texts of groups that links leave apart, where two members may never have met."""
     components = connected_components(links, "a", "b")
-    placed = groups.join(components, F.col("member") == F.col("node"), "left").select(
+    placed = groups.join(by_sorting(components), F.col("member") == F.col("node"), "left").select(
         "key", "member", F.coalesce("component", "member").alias("component")
     )
     placed = stored(placed, "near-duplicate-components")
     # In a group of three, the centres meet everyone.
     apart = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    return placed.join(apart.where("n > 3 AND lo < hi").select("key"), "key", "left_semi").select("member", "component").distinct()
+    return placed.join(by_sorting(apart.where("n > 3 AND lo < hi").select("key")), "key", "left_semi").select("member", "component").distinct()
 
 
 def rare_pairs(texts: DataFrame) -> DataFrame:
@@ -316,32 +316,31 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
         & (F.col("one.rank") <= spare("one"))
         & (F.col("other.rank") <= spare("other"))
     )
-    return one.join(other, may_link).select(F.col("one.member").alias("a"), F.col("other.member").alias("b")).distinct()
+    return one.join(by_sorting(other), may_link).select(F.col("one.member").alias("a"), F.col("other.member").alias("b")).distinct()
 
 
 def text_links(distinct: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Links ``(a, b)`` that connect all near-duplicate texts, each named by its document."""
     groups = sample_groups(distinct)
-    # Only texts with company travel again; of rows that share an id, the same one as everywhere. The ids
-    # grow with the corpus, so they are never broadcast.
-    wanted = groups.select("member").distinct().hint("merge")
+    # Only texts with company travel again; of rows that share an id, the same one as everywhere.
+    wanted = by_sorting(groups.select("member").distinct())
     own = docs.join(wanted, F.col("doc_id") == F.col("member")).groupBy("member").agg(F.min_by("text", _digest()).alias("text"))
     own = stored(own, "near-duplicate-texts")
     first = own.select(F.col("member").alias("a"), F.col("text").alias("text_a"))
     second = own.select(F.col("member").alias("b"), F.col("text").alias("text_b"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+        compared = pairs.join(by_sorting(first), "a").join(by_sorting(second), "b").select("a", "b", "text_a", "text_b")
         return stored(compared.mapInArrow(_link_batches, "a long, b long"), "near-duplicate-links")
 
     links = centres = None
     for _ in range(rounds):
         chosen = stored(next_centres(groups, centres, links), "near-duplicate-centres")
-        pairs = groups.join(chosen, "key").where("member != b").select(F.col("member").alias("a"), "b").distinct()
+        pairs = groups.join(by_sorting(chosen), "key").where("member != b").select(F.col("member").alias("a"), "b").distinct()
         found = linked(pairs)
         links = found if links is None else links.unionByName(found)
         centres = chosen if centres is None else centres.unionByName(chosen)
-    unsettled = stored(unsettled_texts(groups, links).join(own, "member").select("member", "component", "text"), "unsettled-texts")
+    unsettled = stored(unsettled_texts(groups, links).join(by_sorting(own), "member").select("member", "component", "text"), "unsettled-texts")
     return links.unionByName(linked(rare_pairs(unsettled)))
 
 
@@ -362,7 +361,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     all_texts = stored(sampled, "order-samples")
     by_id = all_texts.groupBy("doc_id").agg(F.min("digest").alias("digest"))
-    equal = all_texts.join(by_id, ["doc_id", "digest"], "left_semi").groupBy("digest").agg(
+    equal = all_texts.join(by_sorting(by_id), ["doc_id", "digest"], "left_semi").groupBy("digest").agg(
         F.min_by("samples", "doc_id").alias("samples"), F.min("doc_id").alias("doc_id")
     )
     distinct = stored(equal, "distinct-texts")
@@ -370,10 +369,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(links, "a", "b")
     classes = (
         distinct.select("digest", F.col("doc_id").alias("first_id"))
-        .join(components, F.col("first_id") == F.col("node"), "left")
+        .join(by_sorting(components), F.col("first_id") == F.col("node"), "left")
         .select("digest", F.coalesce("component", "first_id").alias("class_id"))
     )
-    return by_id.join(classes, "digest").select("doc_id", "class_id")
+    return by_id.join(by_sorting(classes), "digest").select("doc_id", "class_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -382,7 +381,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows without an id cannot be told apart and all stay.
     """
     kept = near_duplicates(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    named = docs.join(by_sorting(kept), docs["doc_id"] == kept["kept_id"], "left_semi")
     return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 
 

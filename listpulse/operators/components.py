@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from listpulse.session import work_path
 
 
+def by_sorting(table: DataFrame) -> DataFrame:
+    """Join ``table`` by sorting, never by a broadcast.
+
+    A compressed file of ids or texts can look small enough to broadcast while its
+    rows take many times that on Spark's driver, which has to hold them.
+    """
+    return table.hint("merge")
+
+
 def _canonical(pairs: DataFrame, lo: str, hi: str) -> DataFrame:
     """Distinct undirected links ``(a, b)`` with ``a < b``; self-links dropped."""
     return (
@@ -31,13 +40,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
     smallest = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
     # Every link (a, b) is a larger neighbour b of its smaller end a.
-    return _canonical(links.join(smallest, F.col("a") == F.col("u")), "m", "b")
+    return _canonical(links.join(by_sorting(smallest), F.col("a") == F.col("u")), "m", "b")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Join every node and its smaller neighbours to the smallest of those neighbours."""
     smallest = links.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    rewired = links.join(smallest, F.col("b") == F.col("u")).select(F.col("m").alias("x"), F.col("a").alias("y"))
+    rewired = links.join(by_sorting(smallest), F.col("b") == F.col("u")).select(F.col("m").alias("x"), F.col("a").alias("y"))
     centre = smallest.select(F.col("m").alias("x"), F.col("u").alias("y"))
     return _canonical(rewired.unionByName(centre), "x", "y")
 

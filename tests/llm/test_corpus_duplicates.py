@@ -97,6 +97,20 @@ def test_near_copies_of_a_corpus_share_a_class(spark, data_root):
     assert len(alike) > 50 and sum(alike) >= 0.9 * len(alike)
 
 
+def test_driver_holds_no_table_of_the_corpus(spark, docs_of, capsys):
+    """Ids and texts are joined by sorting, however small their files look."""
+    texts = docs_of([prose(1), edited(prose(1), 1, 2), prose(2)])
+    near_duplicates.near_duplicates(texts).explain()
+    near_duplicates.keep_one_of_each(texts).explain()
+    groups = spark.createDataFrame([(1, 1, 2), (1, 2, 2)], "key long, member long, agreement long")
+    links = spark.createDataFrame([(1, 2)], "a long, b long")
+    near_duplicates.next_centres(groups, groups.selectExpr("key", "member AS b"), links).explain()
+    near_duplicates.unsettled_texts(groups, links).explain()
+    near_duplicates.rare_pairs(spark.createDataFrame([(1, 1, prose(1))], "member long, component long, text string")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_similarity_needs_the_order():
     def wording(places) -> near_duplicates.Wording:
         return next(near_duplicates.wordings([" ".join(f"w{i}" for i in places)]))
@@ -174,7 +188,7 @@ def test_a_block_holds_a_bounded_number_of_strings(monkeypatch):
 def test_a_common_short_string_is_spread_over_buckets(docs_of):
     """Its surroundings differ in every document, so all its phrases differ; passages around it still meet."""
     line = "all rights are reserved by us and by our heirs"
-    texts = [prose(i, 5) + line + prose(3_000 + i % 900, 12) for i in range(2_000)]
+    texts = [f"{prose(i, 5)} {i} {line} {i} {prose(3_000 + i % 900, 12)}" for i in range(2_000)]
     docs = docs_of(list(enumerate(texts)))
     # One task finds the string common, the other does not.
     split = docs.where("doc_id % 7 > 0").coalesce(1).union(docs.where("doc_id % 7 = 0").coalesce(1))
