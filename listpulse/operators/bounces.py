@@ -39,32 +39,48 @@ def unprocessed_bounce_backlog(bounceevent: DataFrame) -> DataFrame:
 DOMAIN_PATTERN = r"^(?!.*(?:\||\(\?|\\Q)).*@((?:[A-Za-z0-9-]|\\[.-])+)\$?$"
 
 
+# What a pattern must begin with: letters as they are, none of them optional or repeated.
+START_PATTERN = r"(?s)^(?!.*(?:\||\(\?|\\Q))\^((?:[A-Za-z0-9_@-]|\\[._@+-]){0,12})(?![*?{+])"
+
+
 def _folded(text: Column) -> Column:
     """Equal for texts that differ in case only; upper case first, as some letters share only that."""
-    return F.lower(F.upper(text))
+    return F.lower(F.upper(F.translate(text, "\u0130", "I")))
 
 
 def _pattern_hits(addresses: DataFrame, bans: DataFrame) -> DataFrame:
-    """``(address_id, ban_id, ban_list)`` for every regular expression that an address matches as a whole.
-
-    Most patterns ban a domain: they meet only the addresses of that domain.
-    What a pattern looks like decides, not how many there are; patterns of any
-    other form have to be tested against every address. The list server writes
-    named groups in its own way; a pattern that cannot be read matches nothing.
+    """``(address_id, email, ban_id, ban_list)`` for every regular expression that an address matches as a whole.
+
+    Most patterns ban a domain, or names that begin alike: they meet only the
+    addresses with that domain and beginning. What a pattern looks like decides,
+    not how many there are; patterns that require neither have to be tested
+    against every address. Equal patterns and equal addresses are tested once.
+    The list server writes named groups in its own way; a pattern that cannot be
+    read matches nothing.
     """
     matches = F.expr("email RLIKE pattern")
     plain = F.regexp_replace("ban_email", r"\(\?P<\w+>", "(")
-    rules = bans.select(
-        "ban_id", "ban_list",
+    literal = lambda shape: _folded(F.replace(F.regexp_extract("ban_email", shape, 1), F.lit("\\"), F.lit("")))
+    rules = bans.select("ban_email").distinct().select(
+        "ban_email",
         # Java's own reading; null for a text that is no pattern.
         F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.concat(F.lit("(?iu)\\A(?:"), plain, F.lit(")\\z"))).alias("pattern"),
-        _folded(F.replace(F.regexp_extract("ban_email", DOMAIN_PATTERN, 1), F.lit("\\"), F.lit(""))).alias("domain"),
-    ).where("pattern IS NOT NULL")
-    by_domain = addresses.withColumn("domain", _folded(F.substring_index("email", "@", -1)))
-    hits = by_domain.join(rules.where("domain != ''"), "domain").where(matches)
-    others = addresses.join(rules.where("domain = ''"), matches)
-    columns = ["address_id", "email", "ban_id", "ban_list"]
-    return hits.select(*columns).unionByName(others.select(*columns))
+        literal(DOMAIN_PATTERN).alias("domain"), literal(START_PATTERN).alias("start"),
+    ).where("pattern IS NOT NULL")
+    placed = rules.withColumns({"by_domain": F.col("domain") != "", "size": F.length("start")})
+    anchored = placed.where("by_domain OR size > 0")
+    # At most two for each length of a beginning.
+    forms = F.broadcast(anchored.select("by_domain", "size").distinct())
+    emails = addresses.select("email").distinct()
+    keyed = emails.join(forms).select(
+        "email", "by_domain", "size",
+        F.when(F.col("by_domain"), _folded(F.substring_index("email", "@", -1))).otherwise("").alias("domain"),
+        F.substring(_folded(F.col("email")), F.lit(1), F.col("size")).alias("start"),
+    )
+    hits = keyed.join(anchored, ["by_domain", "size", "domain", "start"]).where(matches).select("email", "ban_email")
+    others = emails.join(placed.where("NOT by_domain AND size = 0"), matches).select("email", "ban_email")
+    found = hits.unionByName(others).join(bans, "ban_email")
+    return addresses.join(found, "email").select("address_id", "email", "ban_id", "ban_list")
 
 
 def banned_members_present(membership: DataFrame, address: DataFrame, ban: DataFrame) -> DataFrame:

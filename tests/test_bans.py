@@ -27,6 +27,13 @@ BANS = [
     # A text that is no pattern matches nothing, and stops no other ban.
     (15, "^[a-z", None),
     (16, "^(?P<first_letter>b).*@x\\.de", None),
+    # What is optional or repeated is no beginning that an address must have.
+    (17, "^okz*@good\\.org", None),
+    (18, "^bz?ob@.*", "news"),
+    (19, "^x{0,1}1*@.*|^a@b\\.c", None),
+    (20, "^OK@g.*", None),
+    (21, "^\\w+@corp\\.example", None),
+    (21, "^bob@corp\\.example", None),
 ]
 UNREADABLE = {15}
 MEMBERS = [(10 + i, lst, i) for i in range(len(ADDRESSES)) for lst in ("dev", "news")]
@@ -63,3 +70,14 @@ def test_no_regex_bans(spark):
     assert [tuple(r) for r in bounces.banned_members_present(membership, address, ban).collect()] == [
         (1, 7, "dev", "ok@good.org")
     ]
+
+
+def test_patterns_meet_few_addresses(spark, capsys):
+    """Patterns of one large domain are joined by the beginning of the name, too."""
+    address = table(spark, "address", [{"id": i, "email": f"user{i}@big.example"} for i in range(50)])
+    ban = table(spark, "ban", [{"id": i, "email": f"^user{i}@big\\.example$", "list_id": None} for i in range(50)])
+    membership = table(spark, "membership", [{"id": i, "list_id": "dev", "address_id": i, "role": 1} for i in range(50)])
+    found = bounces.banned_members_present(membership, address, ban)
+    assert {(r["membership_id"], r["ban_id"]) for r in found.collect()} == {(i, i) for i in range(50)}
+    found.explain()
+    assert re.search(r"Join \[by_domain#\d+, size#\d+, domain#\d+, start#\d+\]", capsys.readouterr().out)
