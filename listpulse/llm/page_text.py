@@ -1,11 +1,12 @@
 """Extract the main text of web pages by comparing each with its nearest neighbour.
 
 Pages that lie next to each other by URL come from one template. The text
-lines of a page are aligned with those of the nearest page of its host by
-longest common subsequence; lines on both are template and go. Markup that
-states its purpose takes precedence: text in an article is kept even if a
-neighbour carries the same article, and text in menus, adverts and the like
-goes even if no neighbour repeats it.
+lines of every page are aligned with those of the nearest page of its host by
+longest common subsequence; lines on both are template and go. Inside an
+article, where pages also quote and mirror each other, only elements with a
+class or role of their own go, and only if the other page repeats all their
+text: notices and teasers do, paragraphs do not. Text in menus, adverts and the
+like goes even if no neighbour repeats it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -61,20 +63,27 @@ class Line:
 class _Open:
     tag: str
     kind: str
+    # Where the lines of a named element of an article begin.
+    start: int | None
 
 
 class PageLines(HTMLParser):
-    """The text lines of a page in order, each with the kind of the elements around it."""
+    """The text lines of a page in order, each with the kind of the elements around it.
+
+    ``named`` has the first line and the end of each block in an article that has a class or role.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.named: list[tuple[int, int]] = []
         self.parts: list[str] = []
         self.open: list[_Open] = []
         self.kind = PLAIN
         self.feed(html)
         self.close()
         self._end_line()
+        self._close_from(0)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -109,20 +118,29 @@ class PageLines(HTMLParser):
         kind = self._kind_of(tag, attrs)
         if kind != self.kind:
             self._end_line()
-        self.open.append(_Open(tag, self.kind))
+        in_article = kind == self.kind == CONTENT and tag not in CONTENT_TAGS | INLINE_TAGS
+        named = in_article and any(name in ("class", "role") and value for name, value in attrs)
+        self.open.append(_Open(tag, self.kind, len(self.lines) if named else None))
         self.kind = kind
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self._end_line()
 
+    def _close_from(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        closed = self.open[place:]
+        if closed:
+            self.kind = closed[0].kind
+            self.named += [(element.start, len(self.lines)) for element in closed if element.start is not None]
+            del self.open[place:]
+
     def _end_beside(self, tag: str) -> None:
         """Close what an opening block tag ends without saying so."""
         ended = {"p", *(SELF_ENDING.get(tag) or "").split()}
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag in ended:
-                self.kind = self.open[i].kind
-                del self.open[i:]
+                self._close_from(i)
                 return
             if self.open[i].tag not in INLINE_TAGS:
                 return
@@ -134,8 +152,7 @@ class PageLines(HTMLParser):
             if self.open[i].tag == tag:
                 if self.open[i].kind != self.kind:
                     self._end_line()
-                self.kind = self.open[i].kind
-                del self.open[i:]
+                self._close_from(i)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -143,11 +160,6 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
-def open_lines(lines: Sequence[Line]) -> list[str]:
-    """The lines that markup leaves undecided: all plain ones, unless the page marks its content."""
-    return [] if any(line.kind == CONTENT for line in lines) else [line.text for line in lines]
-
-
 def shared_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """Places in ``own`` of its longest common subsequence with ``other``; the n-th copy of a line meets the n-th."""
 
@@ -180,7 +192,7 @@ def shared_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = [
-            [xxhash.xxh3_64_intdigest(text) - 2**63 for text in open_lines(PageLines(html or "").lines)]
+            [xxhash.xxh3_64_intdigest(line.text) - 2**63 for line in PageLines(html or "").lines]
             for html in batch.column("html").to_pylist()
         ]
         kept = batch.select([n for n in batch.schema.names if n != "html"])
@@ -224,12 +236,30 @@ def _template_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(shared, pa.list_(pa.int32()))], ["template_id", "template"])
 
 
+def repeated_blocks(page: PageLines, template: set[int]) -> set[int]:
+    """The lines of those named blocks in the page's article that lie in the template as a whole."""
+    article = [i for i, line in enumerate(page.lines) if line.kind == CONTENT]
+    if 2 * len(template.intersection(article)) > len(article):
+        # The other page mirrors the article.
+        return set()
+    repeated = list(accumulate((i in template for i in range(len(page.lines))), initial=0))
+    found: set[int] = set()
+    done = 0
+    for start, end in sorted(page.named, key=lambda block: (block[0], -block[1])):
+        if start >= done and repeated[end] - repeated[start] == end - start:
+            found.update(range(start, end))
+            done = end
+    return found
+
+
 def main_text(html: str, template: Sequence[int] = ()) -> str:
-    """The page's content lines, or else its plain lines without those of the template."""
-    lines = PageLines(html).lines
-    content = [line.text for line in lines if line.kind == CONTENT]
+    """The lines of the page's article, or else its plain lines, without those of the template."""
+    page = PageLines(html)
     dropped = set(template)
-    return " ".join(content or (text for i, text in enumerate(open_lines(lines)) if i not in dropped))
+    kinds = {line.kind for line in page.lines}
+    if CONTENT in kinds:
+        kinds, dropped = {CONTENT}, repeated_blocks(page, dropped)
+    return " ".join(line.text for i, line in enumerate(page.lines) if line.kind in kinds and i not in dropped)
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,21 @@ def test_template_lines_go(spark):
     assert page_text.extract_text(pages).count() == len(rows) and page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_repeated_notices_in_articles_go(spark):
+    """The pages are made up for the test."""
+    notice = '<div class="hint"><p>Read our guide</p><p>It is free</p></div>'
+    quote = "<p>As they say</p>"
+
+    def article(i: int) -> str:
+        return f'<article><h1>Story {i}</h1><div class="body"><p>told {i}</p>{quote}<p class="lead">more {i}</p><p>end {i}</p></div>{notice}</article>'
+
+    mirrors = [article(7).replace("end 7", f"end 7{i}") for i in range(2)]
+    rows = [(i, f"http://h.org/a/{i}", article(i)) for i in range(4)] + [(10 + i, f"http://m.org/{i}", mirrors[i]) for i in range(2)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Story {i} told {i} As they say more {i} end {i}" for i in range(4))
+    assert found[10] == "Story 7 told 7 As they say more 7 end 70 Read our guide It is free"
+
+
 def test_names_that_only_hold_a_furniture_word_keep_their_text():
     article = '<article><h2 id="search">Search</h2><section id="social-history">History</section><p class="ad">Buy</p></article>'
     assert page_text.main_text(article) == "Search History"
