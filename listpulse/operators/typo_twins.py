@@ -1,33 +1,53 @@
 """E-mail addresses one typing error apart.
 
-Every text is entered in an index as it is, and once for each of its letters
-without that letter. Texts of one length that differ in one letter share an
-entry for the same place; a text with a letter too many has an entry that is
-the other text. Nearly all entries stand alone and go at once, so few are left
-to be joined.
+An edit touches one place of a text, so all blocks of letters but one are the
+same in both texts. Every text is entered in an index once without each of its
+blocks, and only texts that share an entry are compared. Blocks lie closer
+together at the front, as addresses end in a domain that says little. Texts of
+large groups, which agree in all that is typical of them, are entered once more
+without each single letter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listpulse.session import work_path
+# Where the blocks of a text begin and end, in sixths of its length.
+BLOCKS = ((0, 1), (1, 2), (2, 3), (3, 6))
+# Up to this size all members of a group are compared with each other.
+SMALL_GROUP = 64
 
 
-def shared_entries(texts: DataFrame) -> DataFrame:
-    """``(rest, place, email, verified)``: entries that agree with another one.
+def _without_block(block: tuple[int, int], length: Column) -> Column:
+    """The hash of the e-mail without the block, which lies as in a text of ``length`` letters."""
+    start, end = (F.floor(length * sixths / 6).cast("int") for sixths in block)
+    return F.xxhash64(F.lit(block[0]), F.left("email", start), F.right("email", length - end))
 
-    ``rest`` is the hash of the text without the letter at ``place``, of the whole text at place 0.
-    """
-    place = F.explode(F.sequence(F.lit(0), F.length("email"))).alias("place")
-    before, behind = F.substring("email", F.lit(1), F.col("place") - 1), F.substring("email", F.col("place") + 1, F.length("email"))
-    rest = F.xxhash64(F.when(F.col("place") == 0, F.col("email")).otherwise(F.concat(before, behind)))
-    entries = texts.select("email", "verified", place).select(rest.alias("rest"), "place", "email", "verified")
-    company = F.count(F.lit(1)).over(Window.partitionBy("rest"))
-    path = work_path(texts.sparkSession, "typo-index")
-    entries.withColumn("company", company).where("company > 1").drop("company").write.parquet(path)
-    return texts.sparkSession.read.parquet(path)
+
+def block_entries(texts: DataFrame) -> DataFrame:
+    """``(rest, email, verified)``: each text without each block, as long as it is and as if a letter had been added."""
+    rests = [_without_block(block, F.length("email") - added) for block in BLOCKS for added in (0, 1)]
+    return texts.select(F.explode(F.array_distinct(F.array(*rests))).alias("rest"), "email", "verified")
+
+
+def letter_entries(texts: DataFrame) -> DataFrame:
+    """``(rest, email, verified)``: each text as it is, and without each of its letters."""
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.left("email", place - 1), F.right("email", F.length("email") - place)))
+
+    rests = F.transform(F.sequence(F.lit(0), F.length("email")), without)
+    return texts.select(F.explode(F.array_distinct(rests)).alias("rest"), "email", "verified")
+
+
+def _twins_within(entries: DataFrame, last: int) -> DataFrame:
+    """Twins with the same rest, each text compared with those up to ``last`` places behind it."""
+    behind = Window.partitionBy("rest").orderBy("email").rowsBetween(1, last)
+    # Two lists, as a list of pairs would have each text shuffled twice.
+    others = [F.collect_list(name).over(behind).alias(alias) for name, alias in (("email", "twin"), ("verified", "twin_verified"))]
+    pairs = entries.select("rest", "email", "verified", *others).select("email", "verified", F.inline(F.arrays_zip("twin", "twin_verified")))
+    return pairs.where(F.levenshtein("email", "twin", 1) == 1).select("email", "twin", F.col("verified").alias("email_verified"), "twin_verified")
 
 
 def typo_twins(address: DataFrame) -> DataFrame:
@@ -42,21 +62,9 @@ def typo_twins(address: DataFrame) -> DataFrame:
         .groupBy(F.lower("email").alias("email"))
         .agg(F.max(F.col("verified_on").isNotNull()).alias("verified"))
     )
-    entries = shared_entries(texts)
-    one, other = entries.alias("one"), entries.alias("other")
-    same_place = (F.col("one.place") == F.col("other.place")) & (F.col("one.email") < F.col("other.email")) & (F.col("one.place") > 0)
-    longer = (F.col("one.place") > 0) & (F.col("other.place") == 0)
-    pairs = [
-        one.join(other, (F.col("one.rest") == F.col("other.rest")) & near).select(
-            *[F.struct(f"{side}.email", f"{side}.verified").alias(side) for side in ("one", "other")]
-        )
-        for near in (same_place, longer)
-    ]
-    # Leaving out either of two equal neighbours gives the same text twice; hashes may agree by chance.
-    differ = F.col("one.email") != F.col("other.email")
-    near = pairs[0].unionByName(pairs[1]).where(F.when(differ, F.levenshtein("one.email", "other.email", 1)) == 1)
-    ordered = near.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    return ordered.select(
-        F.col("a.email").alias("email"), F.col("b.email").alias("twin"),
-        F.col("a.verified").alias("email_verified"), F.col("b.verified").alias("twin_verified"),
-    )
+    entries = block_entries(texts)
+    members = F.count(F.lit(1)).over(Window.partitionBy("rest"))
+    crowded = entries.withColumn("members", members).where(F.col("members") > SMALL_GROUP).select("email", "verified").distinct()
+    near = _twins_within(entries, SMALL_GROUP - 1).unionByName(_twins_within(letter_entries(crowded), Window.unboundedFollowing))
+    # Texts are sorted within a group, so each pair comes in one order.
+    return near.distinct()

@@ -7,7 +7,7 @@ import random
 
 from rows import table
 
-from listpulse.operators.typo_twins import typo_twins
+from listpulse.operators.typo_twins import SMALL_GROUP, block_entries, typo_twins
 
 VERIFIED = dt.datetime(2026, 1, 1)
 
@@ -36,3 +36,17 @@ def test_twins_match_all_pairs(spark):
     expected = {(a, b, verified[a], verified[b]) for i, a in enumerate(texts) for b in texts[i + 1 :] if _near(a, b)}
     found = [tuple(r) for r in typo_twins(table(spark, "address", rows)).collect()]
     assert len(found) == len(expected) > 500 and set(found) == expected
+
+
+def test_twins_among_many_alike(spark):
+    """More texts than a small group has differ in one block only."""
+    emails = [f"{a}{b}{c}same.name.for.all@lists.example.org" for a in "abcdef" for b in "abcdef" for c in ("", *"abcdef")]
+    assert len(emails) > 2 * SMALL_GROUP
+    found = [(r["email"], r["twin"]) for r in typo_twins(table(spark, "address", [{"id": i, "email": e} for i, e in enumerate(emails)])).collect()]
+    texts = sorted(emails)
+    assert sorted(found) == [(a, b) for i, a in enumerate(texts) for b in texts[i + 1 :] if _near(a, b)]
+
+
+def test_long_texts_have_few_entries(spark):
+    texts = spark.createDataFrame([("a.very.long.name.of.a.subscriber@lists.example.org", True)], "email string, verified boolean")
+    assert block_entries(texts).count() <= 8
