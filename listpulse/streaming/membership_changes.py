@@ -7,8 +7,9 @@ present; a change that is newer takes that back and counts the new row. Each
 micro-batch appends the sums of these differences, so no batch reads the
 memberships again, and a reader adds up a few rows per list.
 
-The state holds blocks of neighbouring ids: large enough to be worked on as
-arrays, and of the same size however many memberships there are.
+The state holds compressed blocks of neighbouring ids: large enough that the work
+on a block outweighs the handling of it, and of the same size however many
+memberships there are. Blocks cannot change their size under a checkpoint.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from listpulse.plans.gauge import gauge
 
 CHANGES = "id bigint, version bigint, deleted boolean, list_id string, role int, bounce_score int"
 DIFFERENCES = "list_id string, role string, n bigint, n_bouncing bigint"
-BLOCK_IDS = 1024
+BLOCK_IDS = 16384
 
 
 def _differences(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -36,21 +37,22 @@ def _differences(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState)
     The state is an Arrow table of the block's memberships as they are counted;
     deleted ones stay with their version, as older changes may still arrive.
     """
-    arrived = pd.concat([batch.drop(columns="block") for batch in changes], ignore_index=True)
-    counted = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else arrived.iloc[:0]
-    both = pd.concat([counted.assign(sign=-1), arrived.assign(sign=1)], ignore_index=True) if len(counted) else arrived.assign(sign=1)
-    # Of equal versions the counted one stays, as it comes first.
-    newest = both.sort_values("version", ascending=False, kind="stable").drop_duplicates("id")
+    counted = pa.ipc.open_stream(state.get[0]).read_pandas().assign(sign=-1) if state.exists else None
+    newest = counted
+    for batch in changes:
+        arrived = batch.drop(columns="block").assign(sign=1)
+        both = arrived if newest is None else pd.concat([newest, arrived], ignore_index=True)
+        # Of equal versions the counted one stays, as it comes first.
+        newest = both.sort_values("version", ascending=False, kind="stable").drop_duplicates("id")
     changed = newest[newest["sign"] == 1]
     if not len(changed):
         return
     table = pa.Table.from_pandas(newest.drop(columns="sign"), preserve_index=False)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     state.update((sink.getvalue().to_pybytes(),))
-    replaced = both[(both["sign"] == -1) & both["id"].isin(changed["id"])]
-    moves = pd.concat([replaced, changed]) if len(replaced) else changed
+    moves = changed if counted is None else pd.concat([counted[counted["id"].isin(changed["id"])], changed])
     moves = moves[~moves["deleted"]]
     sums = moves.assign(n=moves["sign"], n_bouncing=moves["sign"] * moves["bouncing"]).groupby(["list_id", "role"], as_index=False)
     yield sums[["n", "n_bouncing"]].sum()

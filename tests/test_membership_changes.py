@@ -34,3 +34,12 @@ def test_a_replayed_batch_counts_once(spark, scratch):
     spark.read.parquet(f"{scratch}/out").write.mode("append").parquet(f"{scratch}/replayed")
     spark.read.parquet(f"{scratch}/replayed").write.mode("append").parquet(f"{scratch}/out")
     assert _feed(spark, scratch, (3, 1, False, "a", 2, 0)) == {**found, ("members", "a,owner"): 1}
+
+
+def test_many_memberships_share_a_state(spark, scratch):
+    feed = spark.range(30_000).selectExpr("id", "1L AS version", "false AS deleted", "'a' AS list_id", "1 AS role", "0 AS bounce_score")
+    feed.write.parquet(f"{scratch}/landing")
+    query = start_membership_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+    run_to_completion(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 2
+    assert [r["value"] for r in read_membership_counts(spark, f"{scratch}/out").collect()] == [30_000]
